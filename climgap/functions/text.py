@@ -22,14 +22,19 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Java's trim strips every character up to and including the space.
+_TRIMMED = "".join(chr(i) for i in range(0x21))
+
+
 def strip_trailing_cr(c: str | Column) -> Column:
     """Drop one carriage return at the end of a line (files written on Windows)."""
-    return F.regexp_replace(col(c), r"\r\z", "")
+    c = col(c)
+    return F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
 def java_trim(c: str | Column) -> Column:
     """Trim every control character and space from both ends, as Java's trim does."""
-    return F.regexp_replace(col(c), r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
+    return F.btrim(col(c), F.lit(_TRIMMED))
 
 
 def is_decimal(c: str | Column) -> Column:
@@ -43,9 +48,20 @@ def parse_decimal(c: str | Column, type_name: str = "decimal(10,2)") -> Column:
 
 
 def parse_compact_date(c: str | Column) -> Column:
-    """Parse ``yyyyMMdd``; NULL for anything that is not a real calendar date."""
+    """Parse ``yyyyMMdd``; NULL for anything that is not a real calendar date.
+
+    Checked with integer arithmetic (month 1-12, day within the month) rather
+    than a date-format parser, which keeps it cheap on every line.
+    """
     c = col(c)
-    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
+    y, m, d = (c.substr(a, n).try_cast("int") for a, n in ((1, 4), (5, 2), (7, 2)))
+    real = (
+        c.rlike(r"^[0-9]{8}$")
+        & m.between(1, 12)
+        & (d >= 1)
+        & (d <= F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1)))))
+    )
+    return F.when(real, F.make_date(y, m, d))
 
 
 def split_fields(c: str | Column) -> Column:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from climgap.functions.means import TEMP_TYPE
 from climgap.functions.text import java_trim, parse_compact_date, parse_decimal, strip_trailing_cr
+from climgap.operators.project import with_columns_once
 
 MIN_LENGTH = 33
 HEADER_PREFIX = "STN---"
@@ -47,29 +48,31 @@ def classify_reading_lines(lines: DataFrame, layout: str = "narrow") -> DataFram
     if layout not in TEMP_SLICES:
         raise ValueError(f"layout must be one of {sorted(TEMP_SLICES)}, not {layout!r}")
     start, length = TEMP_SLICES[layout]
-    body = strip_trailing_cr("line")
-    parsed = lines.withColumn("body", body).withColumns(
+    with_body = with_columns_once(lines, {"body": strip_trailing_cr("line")})
+    body = F.col("body")
+    temp_text = java_trim(F.substring(body, start, length))
+    count_text = java_trim(F.substring(body, 32, 2))
+    parsed = with_columns_once(
+        with_body,
         {
-            "station_id": F.substring("body", 1, 6),
-            "wban": F.substring("body", 8, 5),
-            "obs_date": parse_compact_date(F.substring("body", 15, 8)),
-            "temp_text": java_trim(F.substring("body", start, length)),
-            "count_text": java_trim(F.substring("body", 32, 2)),
-        }
+            "station_id": F.substring(body, 1, 6),
+            "wban": F.substring(body, 8, 5),
+            "obs_date": parse_compact_date(F.substring(body, 15, 8)),
+            "temp_text": temp_text,
+            "temp": parse_decimal(temp_text, TEMP_TYPE),
+            "n_obs": parse_decimal(count_text, "decimal(10,2)").cast("int"),
+        },
     )
-    temp = parse_decimal("temp_text", TEMP_TYPE)
-    n_obs = parse_decimal("count_text", "decimal(10,2)").cast("int")
     kind = (
-        F.when(F.col("body") == "", F.lit("blank"))
-        .when(F.col("body").startswith(HEADER_PREFIX), F.lit("header"))
-        .when(F.length("body") < MIN_LENGTH, F.lit("short"))
+        F.when(body == "", F.lit("blank"))
+        .when(body.startswith(HEADER_PREFIX), F.lit("header"))
+        .when(F.length(body) < MIN_LENGTH, F.lit("short"))
         .when(F.col("obs_date").isNull(), F.lit("bad_date"))
-        .when(temp.isNull() | n_obs.isNull(), F.lit("bad_number"))
+        .when(F.col("temp").isNull() | F.col("n_obs").isNull(), F.lit("bad_number"))
     )
     if layout == "full":
         kind = kind.when(F.col("temp_text") == MISSING_TEMP, F.lit("missing"))
-    kind = kind.otherwise(F.lit("data"))
-    return parsed.withColumns({"temp": temp, "n_obs": n_obs}).withColumn("kind", kind).drop("count_text")
+    return with_columns_once(parsed, {"kind": kind.otherwise(F.lit("data"))})
 
 
 def parse_reading_lines(lines: DataFrame, layout: str = "narrow", keep: tuple[str, ...] = ()) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from climgap.functions.calendar import month_name, month_number
 from climgap.functions.means import MEAN_TYPE, TEMP_TYPE
-from climgap.functions.text import col, field, is_decimal, parse_compact_date, parse_decimal
+from climgap.functions.text import col, field, parse_compact_date, parse_decimal
+from climgap.operators.project import with_columns_once
 
 SAVED_JOIN_FIELDS = 5
 
@@ -95,26 +96,26 @@ def classify_saved_join(lines: DataFrame) -> DataFrame:
     Lines written with decimal commas or cut off give other field counts.
     """
     fields = F.split(F.regexp_replace(F.regexp_replace("line", r"\s+", ","), r",+\z", ""), ",")
-    with_fields = lines.withColumn("_f", fields)
+    with_fields = with_columns_once(lines, {"_f": fields})
     f = F.col("_f")
-    parsed = with_fields.withColumns(
+    parsed = with_columns_once(
+        with_fields,
         {
             "obs_date": parse_compact_date(field(f, 0)),
             "temp": parse_decimal(field(f, 1), TEMP_TYPE),
             "n_obs": parse_decimal(field(f, 2), "decimal(12,2)"),
             "state": field(f, 3),
             "station_id": field(f, 4),
-        }
+            "_n": F.size(f),
+        },
     )
     ok = (
-        (F.size(f) == SAVED_JOIN_FIELDS)
+        (F.col("_n") == SAVED_JOIN_FIELDS)
         & F.col("obs_date").isNotNull()
-        & is_decimal(field(f, 1))
-        & is_decimal(field(f, 2))
         & F.col("temp").isNotNull()
         & F.col("n_obs").isNotNull()
     )
-    return parsed.withColumn("kind", F.when(ok, F.lit("data")).otherwise(F.lit("malformed"))).drop("_f")
+    return parsed.withColumn("kind", F.when(ok, F.lit("data")).otherwise(F.lit("malformed"))).drop("_f", "_n")
 
 
 def parse_saved_join(lines: DataFrame) -> DataFrame:
