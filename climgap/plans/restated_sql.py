@@ -241,6 +241,187 @@ COMBINED_YEARS_RANKING = _with(_NARROW, _KEPT_US, _JOINED, _SAVED) + """,
 """.format(mean=_mean("sum(t * n)", "sum(n)")) + _ranking_from("combined")
 
 
+_POOLED = """
+  pooled AS (
+    SELECT state, month(obs_date) AS month, 0 AS year, {mean} AS mean_h
+    FROM joined GROUP BY ALL)""".format(mean=_mean("sum(CAST(temp * 100 AS HUGEINT) * n_obs)", "sum(n_obs)"))
+
+_SHORT = "regexp_replace(printf('%.2f', {x} / 100.0), '0$', '')"
+
+STATE_EXTREMES = _with(_NARROW, _KEPT_US, _JOINED, _MONTHLY) + _ranking_from("monthly").replace(
+    ",\n       CAST(row_number() OVER (ORDER BY hi.mean_h - lo.mean_h, lo.state) AS INTEGER) AS position", "")
+
+STATE_LOWEST_MONTH = _with(_NARROW, _KEPT_US, _JOINED, _MONTHLY) + """
+SELECT state, year AS low_year, month AS low_month, mean_h / 100.0 AS low_temp FROM (
+  SELECT *, row_number() OVER (PARTITION BY state ORDER BY mean_h, year, month) AS r
+  FROM monthly WHERE mean_h IS NOT NULL) WHERE r = 1"""
+
+STATE_HIGHEST_MONTH = _with(_NARROW, _KEPT_US, _JOINED, _MONTHLY) + """
+SELECT state, year AS high_year, month AS high_month, mean_h / 100.0 AS high_temp FROM (
+  SELECT *, row_number() OVER (PARTITION BY state ORDER BY mean_h DESC, year, month) AS r
+  FROM monthly WHERE mean_h IS NOT NULL) WHERE r = 1"""
+
+STATE_GAP_RANKING_POOLED = _with(_NARROW, _KEPT_US, _JOINED, _POOLED) + """,
+  lo AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY state ORDER BY mean_h, month) AS r
+                        FROM pooled WHERE mean_h IS NOT NULL) WHERE r = 1),
+  hi AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY state ORDER BY mean_h DESC, month) AS r
+                        FROM pooled WHERE mean_h IS NOT NULL) WHERE r = 1)
+SELECT lo.state,
+       printf('%.2f', hi.mean_h / 100.0) || ', ' || strftime(make_date(2000, hi.month, 1), '%B') AS highest,
+       printf('%.2f', lo.mean_h / 100.0) || ', ' || strftime(make_date(2000, lo.month, 1), '%B') AS lowest,
+       (hi.mean_h - lo.mean_h) / 100.0 AS gap,
+       CAST(row_number() OVER (ORDER BY hi.mean_h - lo.mean_h, lo.state) AS INTEGER) AS position
+FROM lo JOIN hi ON lo.state = hi.state"""
+
+STATE_YEAR_GAP_RANKING = _with(_NARROW, _KEPT_US, _JOINED, _MONTHLY) + """,
+  lo AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY state, year ORDER BY mean_h, month) AS r
+                        FROM monthly WHERE mean_h IS NOT NULL) WHERE r = 1),
+  hi AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY state, year ORDER BY mean_h DESC, month) AS r
+                        FROM monthly WHERE mean_h IS NOT NULL) WHERE r = 1)
+SELECT lo.year, lo.state, lo.month AS low_month, lo.mean_h / 100.0 AS low_temp, hi.month AS high_month,
+       hi.mean_h / 100.0 AS high_temp, (hi.mean_h - lo.mean_h) / 100.0 AS gap,
+       CAST(row_number() OVER (PARTITION BY lo.year ORDER BY hi.mean_h - lo.mean_h, lo.state) AS INTEGER) AS position
+FROM lo JOIN hi ON lo.state = hi.state AND lo.year = hi.year"""
+
+WARMEST_MONTHS_TOP3 = _with(_NARROW, _KEPT_US, _JOINED, _POOLED) + """
+SELECT state, rank, month, mean_h / 100.0 AS mean_temp FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY state ORDER BY mean_h DESC, month) AS INTEGER) AS rank
+  FROM pooled WHERE mean_h IS NOT NULL) WHERE rank <= 3"""
+
+STATE_RANK_PER_MONTH = _with(_NARROW, _KEPT_US, _JOINED, _POOLED) + """
+SELECT month, state, mean_h / 100.0 AS mean_temp,
+       CAST(row_number() OVER (PARTITION BY month ORDER BY mean_h DESC, state) AS INTEGER) AS position,
+       CAST(count(*) OVER (PARTITION BY month) AS INTEGER) AS n_states
+FROM pooled WHERE mean_h IS NOT NULL"""
+
+MONTHLY_ANOMALIES = _with(_NARROW, _KEPT_US, _JOINED, _MONTHLY, _POOLED) + """
+SELECT m.state, m.year, m.month, m.mean_h / 100.0 AS mean_temp, p.mean_h / 100.0 AS normal,
+       (m.mean_h - p.mean_h) / 100.0 AS anomaly
+FROM monthly m JOIN pooled p ON m.state = p.state AND m.month = p.month
+WHERE m.mean_h IS NOT NULL AND p.mean_h IS NOT NULL"""
+
+YEAR_OVER_YEAR_CHANGE = _with(_NARROW, _KEPT_US, _JOINED, _MONTHLY) + """
+SELECT a.state, a.year, a.month, a.mean_h / 100.0 AS mean_temp, b.mean_h / 100.0 AS prev_mean,
+       (a.mean_h - b.mean_h) / 100.0 AS change
+FROM monthly a JOIN monthly b ON a.state = b.state AND a.month = b.month AND b.year = a.year - 1
+WHERE a.mean_h IS NOT NULL AND b.mean_h IS NOT NULL"""
+
+STATE_MONTH_PROFILE = _with(_NARROW, _KEPT_US, _JOINED, _POOLED) + """
+SELECT state, """ + ", ".join(
+    f"max(CASE WHEN month = {i} THEN mean_h / 100.0 END) AS {m}"
+    for i, m in enumerate(["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"], 1)
+) + """
+FROM pooled GROUP BY state HAVING count(mean_h) > 0"""
+
+STATION_CLIMATE_NORMALS = _with(_FULL) + f"""
+SELECT station_id, month(obs_date) AS month,
+       ({_mean("sum(CAST(temp * 100 AS HUGEINT) * n_obs)", "sum(n_obs)")}) / 100.0 AS normal,
+       CAST(count(DISTINCT year(obs_date)) AS INTEGER) AS n_years, count(*) AS n_rows
+FROM readings GROUP BY ALL"""
+
+STATION_ROLLING_7DAY_MEAN = _with(_FULL) + """,
+  daily AS (SELECT station_id, obs_date, count(*) AS n, sum(n_obs) AS w, sum(temp * n_obs) AS s
+            FROM readings GROUP BY ALL)
+SELECT a.station_id, a.obs_date, sum(b.n) AS n_rows, sum(b.w) AS weight,
+       CASE WHEN sum(b.w) <> 0 THEN CAST(sum(b.s) AS DOUBLE) / sum(b.w) END AS mean_7d
+FROM daily a JOIN daily b ON a.station_id = b.station_id AND b.obs_date BETWEEN a.obs_date - 6 AND a.obs_date
+GROUP BY a.station_id, a.obs_date"""
+
+STATION_GAP_RANKING = _with(_FULL) + f""",
+  sm AS (SELECT station_id, year(obs_date) AS year, month(obs_date) AS month,
+                {_mean("sum(CAST(temp * 100 AS HUGEINT) * n_obs)", "sum(n_obs)")} AS mean_h
+         FROM readings GROUP BY ALL),
+  lo AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY mean_h, year, month) AS r
+                        FROM sm WHERE mean_h IS NOT NULL) WHERE r = 1),
+  hi AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY mean_h DESC, year, month) AS r
+                        FROM sm WHERE mean_h IS NOT NULL) WHERE r = 1)
+SELECT lo.station_id, lo.year AS low_year, lo.month AS low_month, lo.mean_h / 100.0 AS low_temp,
+       hi.year AS high_year, hi.month AS high_month, hi.mean_h / 100.0 AS high_temp,
+       (hi.mean_h - lo.mean_h) / 100.0 AS gap,
+       row_number() OVER (ORDER BY hi.mean_h - lo.mean_h, lo.station_id) AS position
+FROM lo JOIN hi USING (station_id)"""
+
+DEDUPLICATED_STATE_GAP_RANKING = _with(_FULL, _KEPT_US) + """,
+  latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY station_id, wban, obs_date
+                                                         ORDER BY landed_at DESC, line_id DESC) AS rn
+                            FROM readings) WHERE rn = 1),
+  pairs AS (SELECT DISTINCT station_id, state FROM kept),
+  joined AS (SELECT l.obs_date, l.temp, l.n_obs, p.state FROM latest l JOIN pairs p USING (station_id)),""" + \
+    _MONTHLY + _ranking_from("monthly")
+
+ON_TIME_DAILY_STATE_MEANS = _with(_NARROW, _KEPT_US, _JOINED) + f""",
+  flagged AS (SELECT *, epoch_us(landed_at) < epoch_us(CAST(obs_date + 8 AS TIMESTAMP)) AS on_time FROM joined)
+SELECT state, obs_date, count(*) FILTER (WHERE on_time) AS n_rows, count(*) FILTER (WHERE NOT on_time) AS late_rows,
+       ({_mean("sum(CAST(temp * 100 AS HUGEINT) * n_obs) FILTER (WHERE on_time)",
+               "sum(n_obs) FILTER (WHERE on_time)")}) / 100.0 AS mean_temp
+FROM flagged GROUP BY ALL HAVING count(*) FILTER (WHERE on_time) > 0"""
+
+TEMPERATURE_LAYOUT_DISAGREEMENT = _with(_NARROW) + rf""",
+  both_reads AS (
+    SELECT r.line_id, r.station_id, r.obs_date, CAST(r.temp AS DOUBLE) AS narrow_temp,
+           regexp_replace(substr(k.body, 25, 6), {_TRIM}) AS ft
+    FROM readings r JOIN rk k USING (line_id)),
+  typed AS (SELECT *, CASE WHEN ft <> '9999.9' AND regexp_full_match(ft, {_NUMBER})
+                           THEN CAST(CAST(ft AS DECIMAL(10,2)) AS DOUBLE) END AS full_temp FROM both_reads)
+SELECT line_id, station_id, obs_date, narrow_temp, full_temp FROM typed
+WHERE full_temp IS NULL OR full_temp <> narrow_temp"""
+
+MISSING_TEMPERATURE_BY_STATION = _with(_NARROW) + rf"""
+SELECT station_id, year(obs_date) AS year, count(*) AS n_lines,
+       count(*) FILTER (WHERE regexp_replace(substr(body, 25, 6), {_TRIM}) = '9999.9') AS n_missing,
+       count(*) FILTER (WHERE regexp_replace(substr(body, 25, 6), {_TRIM}) = '9999.9') / count(*) AS missing_share
+FROM rk WHERE kind = 'data' GROUP BY ALL"""
+
+READING_FILE_PROFILE = _with(_NARROW) + """
+SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE kind = 'header') AS header_lines,
+       count(*) FILTER (WHERE kind = 'blank') AS blank_lines,
+       count(*) FILTER (WHERE kind IN ('short', 'bad_date', 'bad_number')) AS malformed_lines,
+       count(*) FILTER (WHERE kind = 'data') AS data_lines,
+       count(DISTINCT station_id) FILTER (WHERE kind = 'data') AS stations,
+       min(obs_date) FILTER (WHERE kind = 'data') AS first_date, max(obs_date) FILTER (WHERE kind = 'data') AS last_date,
+       count(*) FILTER (WHERE kind = 'data' AND year(obs_date) <> CAST(substr(file_name, 1, 4) AS INTEGER))
+         AS misfiled_lines
+FROM rk GROUP BY file_name"""
+
+APPROX_TEMPERATURE_QUANTILES = _with(_FULL, _KEPT_US, _JOINED) + """,
+  ranked AS (SELECT state, month(obs_date) AS month, CAST(temp AS DOUBLE) AS t,
+                    row_number() OVER (PARTITION BY state, month(obs_date) ORDER BY temp) AS i,
+                    count(*) OVER (PARTITION BY state, month(obs_date)) AS n
+             FROM joined)
+SELECT state, month, any_value(n) AS n, min(t) FILTER (WHERE i >= 0.1 * n) AS p10,
+       min(t) FILTER (WHERE i >= 0.5 * n) AS p50, min(t) FILTER (WHERE i >= 0.9 * n) AS p90
+FROM ranked GROUP BY state, month"""
+
+_SAVED_RANKING = _with(_SAVED, _SAVED_MONTHLY) + _ranking_from("saved_monthly")
+
+STATE_EXTREMES_STAGE = _SAVED_RANKING.replace(
+    ",\n       CAST(row_number() OVER (ORDER BY hi.mean_h - lo.mean_h, lo.state) AS INTEGER) AS position", "")
+
+GAP_SORT_STAGE = _with(_SAVED, _SAVED_MONTHLY) + """,
+  lo AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY state ORDER BY mean_h, year, month) AS r
+                        FROM saved_monthly WHERE mean_h IS NOT NULL) WHERE r = 1),
+  hi AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY state ORDER BY mean_h DESC, year, month) AS r
+                        FROM saved_monthly WHERE mean_h IS NOT NULL) WHERE r = 1)
+SELECT CAST(row_number() OVER (ORDER BY hi.mean_h - lo.mean_h, lo.state) AS INTEGER) AS line_no,
+       lo.state || chr(9) || """ + _MONTH_NAMES + "[lo.month] || ',' || " + _SHORT.format(x="lo.mean_h") + \
+    " || ',' || " + _MONTH_NAMES + "[hi.month] || ',' || " + _SHORT.format(x="hi.mean_h") + " || ',' || " + \
+    _SHORT.format(x="(hi.mean_h - lo.mean_h)") + """ AS line
+FROM lo JOIN hi USING (state)"""
+
+RANKING_CHANGE_BETWEEN_PERIODS = _with(_NARROW, _KEPT_US, _JOINED, _MONTHLY, _SAVED, _SAVED_MONTHLY) + """,
+  ranks AS (
+    SELECT 'later' AS period, state, gap, row_number() OVER (PARTITION BY 'x' ORDER BY gap, state) AS position FROM (
+      SELECT state, max(mean_h) - min(mean_h) AS gap FROM monthly WHERE mean_h IS NOT NULL GROUP BY state)
+    UNION ALL
+    SELECT 'earlier', state, gap, row_number() OVER (ORDER BY gap, state) FROM (
+      SELECT state, max(mean_h) - min(mean_h) AS gap FROM saved_monthly WHERE mean_h IS NOT NULL GROUP BY state))
+SELECT coalesce(e.state, l.state) AS state, CAST(e.position AS INTEGER) AS earlier_position,
+       e.gap / 100.0 AS earlier_gap, CAST(l.position AS INTEGER) AS later_position, l.gap / 100.0 AS later_gap,
+       CAST(l.position - e.position AS INTEGER) AS position_change
+FROM (SELECT * FROM ranks WHERE period = 'earlier') e
+FULL OUTER JOIN (SELECT * FROM ranks WHERE period = 'later') l ON e.state = l.state"""
+
+
 def all_restated() -> dict[str, str]:
     """Query name to SQL for every restated query."""
     return {
@@ -278,4 +459,33 @@ def all_restated() -> dict[str, str]:
         "monthly_mean_stage": MONTHLY_MEAN_STAGE,
         "resume_from_saved_join": RESUME_FROM_SAVED_JOIN,
         "combined_years_ranking": COMBINED_YEARS_RANKING,
+        "restart_after_stop": STATE_GAP_RANKING,
+        "streaming_state_gap_ranking": STATE_GAP_RANKING,
+        "streaming_monthly_means": MONTHLY_WEIGHTED_MEANS,
+        "streaming_restart_from_checkpoint": MONTHLY_WEIGHTED_MEANS,
+        "incremental_monthly_means_merge": MONTHLY_WEIGHTED_MEANS,
+        "streaming_station_join": STATION_JOIN_STAGE,
+        "exactly_once_file_ingest": PARSE_READING_LINES_FULL,
+        "state_extremes": STATE_EXTREMES,
+        "state_lowest_month": STATE_LOWEST_MONTH,
+        "state_highest_month": STATE_HIGHEST_MONTH,
+        "state_gap_ranking_pooled": STATE_GAP_RANKING_POOLED,
+        "state_year_gap_ranking": STATE_YEAR_GAP_RANKING,
+        "warmest_months_top3": WARMEST_MONTHS_TOP3,
+        "state_rank_per_month": STATE_RANK_PER_MONTH,
+        "monthly_anomalies": MONTHLY_ANOMALIES,
+        "year_over_year_change": YEAR_OVER_YEAR_CHANGE,
+        "state_month_profile": STATE_MONTH_PROFILE,
+        "station_climate_normals": STATION_CLIMATE_NORMALS,
+        "station_rolling_7day_mean": STATION_ROLLING_7DAY_MEAN,
+        "station_gap_ranking": STATION_GAP_RANKING,
+        "deduplicated_state_gap_ranking": DEDUPLICATED_STATE_GAP_RANKING,
+        "on_time_daily_state_means": ON_TIME_DAILY_STATE_MEANS,
+        "temperature_layout_disagreement": TEMPERATURE_LAYOUT_DISAGREEMENT,
+        "missing_temperature_by_station": MISSING_TEMPERATURE_BY_STATION,
+        "reading_file_profile": READING_FILE_PROFILE,
+        "approx_temperature_quantiles": APPROX_TEMPERATURE_QUANTILES,
+        "state_extremes_stage": STATE_EXTREMES_STAGE,
+        "gap_sort_stage": GAP_SORT_STAGE,
+        "ranking_change_between_periods": RANKING_CHANGE_BETWEEN_PERIODS,
     }
