@@ -7,7 +7,7 @@ rows for a ``DISTINCT`` aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from climgap.functions.calendar import days_in_year
@@ -184,3 +184,35 @@ def temperature_layout_disagreement(spark: SparkSession, folder: str) -> DataFra
     return d.where(F.col("full_temp").isNull() | (F.col("full_temp") != F.col("narrow_temp"))).select(
         "line_id", "station_id", "obs_date", *as_double("narrow_temp", "full_temp")
     )
+
+
+def delivery_lag_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How fast each yearly file's readings land: shares within 1, 2, 7 and 30 days, and lag percentiles.
+
+    Days late are whole UTC days from the reading's date to its landing date.
+    The percentiles are exact: lines are counted per file and lag first, a
+    table bounded by the range of lags, and the q-th percentile is the
+    smallest lag whose running count reaches q * n. Useful for choosing the
+    lateness limit of the on-time means and the streaming watermark.
+    """
+    r = readings_for(spark, folder, keep=("landed_at",))
+    lag = F.datediff(utc_date("landed_at"), F.col("obs_date"))
+    hist = r.groupBy("file_name", lag.alias("lag")).agg(F.count(F.lit(1)).alias("c"))
+    per_file = Window.partitionBy("file_name")
+    running = hist.select(
+        "file_name", "lag", "c",
+        F.sum("c").over(per_file.orderBy("lag").rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
+        F.sum("c").over(per_file).alias("n"),
+    )
+
+    def share_within(days: int):
+        return (F.sum(F.when(F.col("lag") <= days, F.col("c")).otherwise(0)) / F.first("n")).alias(
+            f"share_within_{days}d")
+
+    def pct(q: float, name: str):
+        return F.min(F.when(F.col("cum") >= F.col("n") * F.lit(q), F.col("lag"))).alias(name)
+
+    return running.groupBy("file_name").agg(
+        F.first("n").alias("n_lines"), share_within(1), share_within(2), share_within(7), share_within(30),
+        pct(0.5, "p50_days"), pct(0.9, "p90_days"), pct(0.99, "p99_days"), F.max("lag").alias("max_days"),
+    )

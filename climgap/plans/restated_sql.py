@@ -421,6 +421,20 @@ SELECT coalesce(e.state, l.state) AS state, CAST(e.position AS INTEGER) AS earli
 FROM (SELECT * FROM ranks WHERE period = 'earlier') e
 FULL OUTER JOIN (SELECT * FROM ranks WHERE period = 'later') l ON e.state = l.state"""
 
+DELIVERY_LAG_PROFILE = _with(_NARROW) + """,
+  lagged AS (SELECT file_name, CAST(CAST(timezone('UTC', landed_at) AS DATE) - obs_date AS INTEGER) AS lag
+             FROM readings),
+  ranked AS (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY lag) AS i,
+                    count(*) OVER (PARTITION BY file_name) AS n FROM lagged)
+SELECT file_name, any_value(n) AS n_lines,
+       count(*) FILTER (WHERE lag <= 1) / any_value(n) AS share_within_1d,
+       count(*) FILTER (WHERE lag <= 2) / any_value(n) AS share_within_2d,
+       count(*) FILTER (WHERE lag <= 7) / any_value(n) AS share_within_7d,
+       count(*) FILTER (WHERE lag <= 30) / any_value(n) AS share_within_30d,
+       min(lag) FILTER (WHERE i >= 0.5 * n) AS p50_days, min(lag) FILTER (WHERE i >= 0.9 * n) AS p90_days,
+       min(lag) FILTER (WHERE i >= 0.99 * n) AS p99_days, max(lag) AS max_days
+FROM ranked GROUP BY file_name"""
+
 
 def all_restated() -> dict[str, str]:
     """Query name to SQL for every restated query."""
@@ -488,4 +502,5 @@ def all_restated() -> dict[str, str]:
         "state_extremes_stage": STATE_EXTREMES_STAGE,
         "gap_sort_stage": GAP_SORT_STAGE,
         "ranking_change_between_periods": RANKING_CHANGE_BETWEEN_PERIODS,
+        "delivery_lag_profile": DELIVERY_LAG_PROFILE,
     }

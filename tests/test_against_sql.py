@@ -65,6 +65,7 @@ JOBS = {
     "state_extremes_stage": stages.state_extremes_stage,
     "gap_sort_stage": stages.gap_sort_stage,
     "ranking_change_between_periods": stages.ranking_change_between_periods,
+    "delivery_lag_profile": quality.delivery_lag_profile,
 }
 
 
