@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from climgap.functions.means import half_up_mean, weight_sum, weighted_sum
+from climgap.functions.means import MEAN_TYPE, half_up_mean, weight_sum, weighted_sum
+from climgap.functions.ordering import INDEX_BITS, order_index, unpack_order
 
 
 def weighted_sums(df: DataFrame, keys: Sequence[str], temp: str = "temp", n_obs: str = "n_obs") -> DataFrame:
@@ -40,22 +41,35 @@ def extremes(means: DataFrame, keys: Sequence[str], order: Sequence[str], value:
              low: str = "low", high: str = "high") -> DataFrame:
     """Lowest and highest ``value`` per group with the ``order`` columns they occur at.
 
-    NULL values are ignored. Ties go to the smallest ``order`` tuple (the
-    earliest year and month) for both the low and the high. The result has
-    the key columns, ``{low}_temp``, ``{low}_<order>``, ``{high}_temp``,
-    ``{high}_<order>`` and ``gap`` (high minus low, exact). Zero is an
-    ordinary value.
+    ``value`` is a two-place decimal; ``order`` are calendar columns (year,
+    month, day). NULL values are ignored. Ties go to the smallest ``order``
+    tuple (the earliest year and month) for both the low and the high. The
+    result has the key columns, ``{low}_temp``, ``{low}_<order>``,
+    ``{high}_temp``, ``{high}_<order>`` and ``gap`` (high minus low, exact).
+    Zero is an ordinary value.
+
+    Each value and its position are packed into one long (value in
+    hundredths above the position index), so both extremes are plain
+    ``min`` and ``max`` aggregates that Spark combines map-side in hash maps.
     """
     valid = means.where(F.col(value).isNotNull())
-    point = F.struct(F.col(value).alias("t"), *[F.col(o).alias(o) for o in order])
-    latest_first = F.struct(F.col(value), *[-F.col(o) for o in order])
+    v = (F.col(value) * 100).cast("long")
+    idx = order_index(order)
+    top = F.lit((1 << INDEX_BITS) - 1)
     agg = valid.groupBy(*keys).agg(
-        F.min(point).alias("_low"),
-        F.max_by(point, latest_first).alias("_high"),
+        F.min(F.shiftleft(v, INDEX_BITS) + idx).alias("_low"),
+        F.max(F.shiftleft(v, INDEX_BITS) + (top - idx)).alias("_high"),
     )
-    cols = [*keys, F.col("_low.t").alias(f"{low}_temp")]
-    cols += [F.col(f"_low.{o}").alias(f"{low}_{o}") for o in order]
-    cols += [F.col("_high.t").alias(f"{high}_temp")]
-    cols += [F.col(f"_high.{o}").alias(f"{high}_{o}") for o in order]
-    cols += [(F.col("_high.t") - F.col("_low.t")).alias("gap")]
+    low_v, high_v = F.shiftright("_low", INDEX_BITS), F.shiftright("_high", INDEX_BITS)
+    low_pos = unpack_order(F.col("_low").bitwiseAND(top), order)
+    high_pos = unpack_order(top - F.col("_high").bitwiseAND(top), order)
+
+    def two_places(h: Column) -> Column:
+        return (h.cast("decimal(20,0)") / 100).cast(MEAN_TYPE)
+
+    cols = [*keys, two_places(low_v).alias(f"{low}_temp")]
+    cols += [low_pos[o].alias(f"{low}_{o}") for o in order]
+    cols += [two_places(high_v).alias(f"{high}_temp")]
+    cols += [high_pos[o].alias(f"{high}_{o}") for o in order]
+    cols += [two_places(high_v - low_v).alias("gap")]
     return agg.select(*cols)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from climgap.functions.calendar import days_in_year
 from climgap.functions.means import TEMP_TYPE
+from climgap.functions.ordering import delivery_key
 from climgap.functions.text import java_trim, parse_decimal, utc_date
 from climgap.plans.common import as_double, classified_for, readings_for, save_and_reload, stations_for
 from climgap.session import new_run_dir
@@ -91,7 +92,7 @@ def stations_per_region(spark: SparkSession, folder: str) -> DataFrame:
 
 def _with_delivery(spark: SparkSession, folder: str) -> DataFrame:
     return readings_for(spark, folder, "full", keep=("landed_at",)).withColumn(
-        "delivery", F.struct("landed_at", "line_id")
+        "delivery", delivery_key("landed_at", "line_id")
     )
 
 
@@ -120,11 +121,10 @@ def latest_reading_per_station_day(spark: SparkSession, folder: str, out: str |
     out = out or new_run_dir(spark, "latest_reading_per_station_day")
     r = _with_delivery(spark, folder)
     latest = r.groupBy("station_id", "wban", "obs_date").agg(
-        F.max_by(F.struct("line_id", "temp", "n_obs"), "delivery").alias("row"), F.count(F.lit(1)).alias("n")
+        *[F.max_by(c, "delivery").alias(c) for c in ("line_id", "temp", "n_obs")], F.count(F.lit(1)).alias("n")
     )
     saved = save_and_reload(spark, latest.select(
-        "station_id", "wban", "obs_date", F.col("row.line_id").alias("line_id"),
-        F.col("row.temp").cast("double").alias("temp"), F.col("row.n_obs").alias("n_obs"), "n",
+        "station_id", "wban", "obs_date", "line_id", F.col("temp").cast("double").alias("temp"), "n_obs", "n",
     ), f"{out}/latest")
     saved.agg(F.sum(F.col("n") - 1).alias("collapsed_rows"), F.count(F.lit(1)).alias("kept_rows")) \
         .write.mode("overwrite").parquet(f"{out}/collapsed")

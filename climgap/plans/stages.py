@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climgap.functions.calendar import month_name
+from climgap.functions.ordering import delivery_key
 from climgap.functions.text import utc_midnight_micros
 from climgap.operators.aggregate import extremes, weighted_sums, with_mean
 from climgap.operators.join import attach_stations, state_period_sums
@@ -261,9 +262,10 @@ def ranking_change_between_periods(spark: SparkSession, folder: str) -> DataFram
 def deduplicated_state_gap_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Ranking after keeping the latest delivery per station series and day and one listing per (id, state)."""
     r = readings_for(spark, folder, "full", keep=("landed_at",))
+    key = delivery_key("landed_at", "line_id")
     latest = r.groupBy("station_id", "wban", "obs_date").agg(
-        F.max_by(F.struct("temp", "n_obs"), F.struct("landed_at", "line_id")).alias("row")
-    ).select("station_id", "obs_date", "row.temp", "row.n_obs")
+        F.max_by("temp", key).alias("temp"), F.max_by("n_obs", key).alias("n_obs")
+    ).select("station_id", "obs_date", "temp", "n_obs")
     stations = stations_for(spark, folder).select("station_id", "state").distinct()
     return ranked_extremes(state_extremes(monthly_means(latest, stations)))
 
