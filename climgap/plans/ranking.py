@@ -23,7 +23,6 @@ from climgap.plans.common import (
 from climgap.session import new_run_dir
 from climgap.sources.stage_text import extremes_text, pooled_report_text, two_places
 
-RANKING_COLUMNS = ["state", "low_month", "low_temp", "high_month", "high_temp", "gap"]
 
 
 def monthly_means(readings: DataFrame, stations: DataFrame) -> DataFrame:
