@@ -110,10 +110,11 @@ class MonthlyMeansTable:
         )
         cur = self.current()
         if cur is not None:
-            fresh = self.spark.read.parquet(f"{cur}/sums").unionByName(fresh)
+            fresh = self.spark.read.parquet(f"{cur}/sums").select("state", "year", "month", "s", "w").unionByName(fresh)
+        # Keys the file does not touch keep their sums; touched keys get old plus new.
         sums = fresh.groupBy("state", "year", "month").agg(
             F.sum("s").cast("decimal(38,0)").alias("s"), F.sum("w").alias("w")
-        )
+        ).withColumn("mean_temp", half_up_mean("s", "w"))
         versions = self._versions()
         nxt = f"{self.root}/v={(versions[-1] + 1 if versions else 1):06d}"
         n = 0
@@ -133,8 +134,7 @@ class MonthlyMeansTable:
         cur = self.current()
         if cur is None:
             raise FileNotFoundError(f"no merged version under {self.root}")
-        sums = self.spark.read.parquet(f"{cur}/sums")
-        return sums.select("state", "year", "month", half_up_mean("s", "w").alias("mean_temp"))
+        return self.spark.read.parquet(f"{cur}/sums").select("state", "year", "month", "mean_temp")
 
 
 def merge_files_in_order(spark: SparkSession, table: MonthlyMeansTable, readings: DataFrame,
