@@ -17,6 +17,7 @@ from climgap.operators.join import state_period_sums
 from climgap.operators.rank import position_within
 from climgap.plans.common import as_double, readings_for, stations_for, with_year_month
 from climgap.plans.ranking import monthly_means, pooled_means, state_extremes
+from climgap.plans.stages import joined_rows
 
 MONTH_COLUMNS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
@@ -185,3 +186,17 @@ def station_rolling_7day_mean(spark: SparkSession, folder: str) -> DataFrame:
     )
     mean = F.when(F.col("weight") != 0, F.col("s7").cast("double") / F.col("weight") / 100)
     return rolled.select("station_id", "obs_date", "n_rows", "weight", mean.alias("mean_7d"))
+
+
+def joined_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Joined rows with their calendar columns and weighted term ``temp * n_obs``."""
+    rows = with_year_month(joined_rows(readings_for(spark, folder), stations_for(spark, folder)))
+    return rows.select(
+        "obs_date", "state", "station_id", "year", "month", month_name("month").alias("month_name"),
+        *as_double("temp"), "n_obs", (F.col("temp") * F.col("n_obs")).cast("double").alias("weighted"),
+    )
+
+
+def means_without_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly means with the year dropped and nothing re-aggregated: one row per state, year and month."""
+    return _monthly(spark, folder).select("state", "month", *as_double("mean_temp"))

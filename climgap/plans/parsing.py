@@ -72,3 +72,20 @@ def parse_saved_join(spark: SparkSession, folder: str, out: str | None = None) -
     st.malformed_saved_join(lines).write.mode("overwrite").parquet(f"{out}/quarantine")
     rows = st.parse_saved_join(lines)
     return rows.select("line_id", "file_name", "obs_date", *as_double("temp", "n_obs"), "state", "station_id")
+
+
+def fixed_width_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Data lines sliced by character position into raw strings, before any typing.
+
+    ``station_id`` [0,6), ``wban`` [7,12), ``date_text`` [14,22), the
+    four-character ``temp_text`` [26,30) and ``count_text`` [31,33) of every
+    line that is neither blank nor a block header, as written (untrimmed).
+    """
+    lines = reading_lines(spark, folder)
+    c = rd.classify_reading_lines(lines, "narrow")
+    body = F.col("body")
+    return c.where(~F.col("kind").isin("blank", "header")).select(
+        "line_id", "file_name", F.substring(body, 1, 6).alias("station_id"), F.substring(body, 8, 5).alias("wban"),
+        F.substring(body, 15, 8).alias("date_text"), F.substring(body, 27, 4).alias("temp_text"),
+        F.substring(body, 32, 2).alias("count_text"),
+    )

@@ -435,6 +435,20 @@ SELECT file_name, any_value(n) AS n_lines,
        min(lag) FILTER (WHERE i >= 0.99 * n) AS p99_days, max(lag) AS max_days
 FROM ranked GROUP BY file_name"""
 
+FIXED_WIDTH_FIELDS = _with(_NARROW) + """
+SELECT line_id, file_name, substr(body, 1, 6) AS station_id, substr(body, 8, 5) AS wban,
+       substr(body, 15, 8) AS date_text, substr(body, 27, 4) AS temp_text, substr(body, 32, 2) AS count_text
+FROM rk WHERE kind NOT IN ('blank', 'header')"""
+
+JOINED_TERMS = _with(_NARROW, _KEPT_US, _JOINED) + f"""
+SELECT obs_date, state, station_id, year(obs_date) AS year, month(obs_date) AS month,
+       {_MONTH_NAMES}[month(obs_date)] AS month_name, CAST(temp AS DOUBLE) AS temp, n_obs,
+       CAST(temp * n_obs AS DOUBLE) AS weighted
+FROM joined"""
+
+MEANS_WITHOUT_YEAR = _with(_NARROW, _KEPT_US, _JOINED, _MONTHLY) + """
+SELECT state, month, mean_h / 100.0 AS mean_temp FROM monthly"""
+
 
 def all_restated() -> dict[str, str]:
     """Query name to SQL for every restated query."""
@@ -503,4 +517,8 @@ def all_restated() -> dict[str, str]:
         "gap_sort_stage": GAP_SORT_STAGE,
         "ranking_change_between_periods": RANKING_CHANGE_BETWEEN_PERIODS,
         "delivery_lag_profile": DELIVERY_LAG_PROFILE,
+        "scan_fixed_width": FIXED_WIDTH_FIELDS,
+        "project_calendar": JOINED_TERMS,
+        "project_weighted_term": JOINED_TERMS,
+        "project_drop_year": MEANS_WITHOUT_YEAR,
     }
