@@ -41,7 +41,7 @@ def _typed(df: DataFrame) -> DataFrame:
 
 
 def parse_reading_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Typed readings with the project's four-character temperature; malformed lines quarantined."""
+    """Typed readings with the four-character (narrow) temperature read; malformed lines quarantined."""
     out = out or new_run_dir(spark, "parse_reading_lines")
     lines = reading_lines(spark, folder)
     rd.malformed_reading_lines(lines, "narrow").write.mode("overwrite").parquet(f"{out}/quarantine")

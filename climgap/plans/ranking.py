@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from climgap.functions.calendar import month_name, month_title
 from climgap.operators.aggregate import extremes, with_mean
 from climgap.operators.join import state_period_sums
-from climgap.operators.rank import position_small
+from climgap.operators.rank import position_checked
 from climgap.plans.common import (
     as_double, quarantine_readings, readings_for, save_and_reload, stations_for, with_year_month,
     write_ordered_text,
@@ -45,10 +45,10 @@ def state_extremes(means: DataFrame) -> DataFrame:
 def ranked_extremes(ext: DataFrame) -> DataFrame:
     """Extremes with month names and doubles, numbered by gap then state.
 
-    One row per state code: the window runs over a table bounded by the
-    number of distinct state codes, not by the data size.
+    The extremes are saved and counted first; one task numbers them only
+    when they are few, as they are with real state codes.
     """
-    return ranking_columns(position_small(ext, ["gap", "state"]))
+    return ranking_columns(position_checked(ext, ["gap", "state"]))
 
 
 def ranking_columns(ranked: DataFrame) -> DataFrame:
@@ -73,11 +73,10 @@ def _ranking_job(spark: SparkSession, folder: str, label: str, country: str = "U
     quarantine_readings(spark, folder, f"{out}/quarantine", layout)
     stations = stations_for(spark, folder, country, quoted)
     readings = readings_for(spark, folder, layout)
-    ext = state_extremes(monthly_means(readings, stations))
-    ranking = position_small(ext, ["gap", "state"])
-    saved = save_and_reload(spark, ranking, f"{out}/ranking")
-    write_ordered_text(extremes_text(saved, "position"), ["position"], f"{out}/report")
-    return ranking_columns(saved)
+    ext = save_and_reload(spark, state_extremes(monthly_means(readings, stations)), f"{out}/extremes")
+    ranking = position_checked(ext, ["gap", "state"], saved=True)
+    write_ordered_text(extremes_text(ranking, "position"), ["position"], f"{out}/report")
+    return ranking_columns(ranking)
 
 
 def state_gap_ranking(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -108,7 +107,7 @@ def pooled_report(means: DataFrame) -> DataFrame:
     wins ties.
     """
     ext = extremes(means, ["state"], ["month"])
-    ranked = position_small(ext, ["gap", "state"])
+    ranked = position_checked(ext, ["gap", "state"])
     return ranked.select(
         "state",
         F.concat(two_places("high_temp"), F.lit(", "), month_title("high_month")).alias("highest"),

@@ -24,7 +24,7 @@ from climgap.functions.ordering import delivery_key
 from climgap.functions.text import utc_midnight_micros
 from climgap.operators.aggregate import extremes, weighted_sums, with_mean
 from climgap.operators.join import attach_stations, state_period_sums
-from climgap.operators.rank import global_position, position_small
+from climgap.operators.rank import global_position, position_checked
 from climgap.plans.common import (
     as_double, quarantine_readings, readings_for, save_and_reload, stations_for, with_year_month,
     write_ordered_text,
@@ -217,7 +217,7 @@ def gap_sort_stage(spark: SparkSession, folder: str, out: str | None = None) ->
     write_text(st.means_text(means), f"{out}/means", "overwrite")
     stage_extremes(spark, f"{out}/means", f"{out}/extremes")
     ext = stage_sort(spark, f"{out}/extremes", f"{out}/ranking")
-    numbered = position_small(ext, ["gap", "state"], "line_no")
+    numbered = position_checked(ext, ["gap", "state"], "line_no")
     return numbered.select("line_no", "line")
 
 

@@ -7,7 +7,7 @@ Data line layout (0-based, end exclusive): station id ``[0,6)``, WBAN
 
 Two temperature layouts are supported:
 
-* ``narrow`` reads the four characters ``[26,30)``, as the original job did,
+* ``narrow`` reads the four characters ``[26,30)``, the ranking's standard read,
   so ``-12.3`` reads 12.3, ``102.4`` reads 2.4 and the marker ``9999.9``
   reads 99.9.
 * ``full`` reads the whole field ``[24,30)``, keeping signs and three-digit

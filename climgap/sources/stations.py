@@ -2,7 +2,7 @@
 
 The list is comma-separated text: field 0 is the station id, 3 the country and
 4 the state. The position-based reader splits on every comma with no quote
-handling, as the original job did; the quoted reader honours CSV quoting.
+handling, the ranking's standard read; the quoted reader honours CSV quoting.
 Both drop trailing empty fields, keep lines with at least seven fields and
 drop header lines whose first field is ``USAF``.
 """

@@ -24,7 +24,7 @@ from climgap.functions.means import half_up_mean, temp_hundredths
 from climgap.functions.text import utc_date
 from climgap.operators.aggregate import extremes
 from climgap.operators.join import station_listings
-from climgap.operators.rank import position_small
+from climgap.operators.rank import position_checked
 from climgap.plans.common import with_year_month
 from climgap.plans.ranking import ranking_columns
 from climgap.session import list_children
@@ -62,8 +62,8 @@ def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str]) -> DataF
     """Fold a changelog of updated rows back to the newest row per key."""
     log = spark.read.parquet(path)
     values = [c for c in log.columns if c not in (*keys, "batch_id")]
-    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_row"))
-    return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+    # A key appears at most once per batch, so the batch id alone picks the newest row.
+    return log.groupBy(*keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in values])
 
 
 def _start(df: DataFrame, name: str, checkpoint: str, mode: str, writer, available_now: bool) -> StreamingQuery:
@@ -113,7 +113,7 @@ def start_monthly_means(stream: DataFrame, stations: DataFrame, out: str, checkp
 def _ranking_of(sums: DataFrame) -> DataFrame:
     means = sums.select("state", "year", "month", half_up_mean("s", "w").alias("mean_temp"))
     ext = extremes(means, ["state"], ["year", "month"])
-    return ranking_columns(position_small(ext, ["gap", "state"]))
+    return ranking_columns(position_checked(ext, ["gap", "state"]))
 
 
 def start_state_gap_ranking(stream: DataFrame, stations: DataFrame, out: str, checkpoint: str,

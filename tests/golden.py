@@ -1,4 +1,4 @@
-"""The small hand-made input of the project's worked example, as line tables.
+"""A small hand-made input whose results are worked out by hand, as line tables.
 
 All station names, ids and readings here are made up for the tests.
 """

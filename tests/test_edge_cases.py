@@ -124,3 +124,13 @@ def test_global_position_matches_sorting(spark):
     got = [(r.gap, r.station_id, r.position) for r in global_position(df, ["gap", "station_id"]).collect()]
     want = [(g, s, i + 1) for i, (g, s) in enumerate(sorted(rows))]
     assert sorted(got, key=lambda r: r[2]) == want
+
+
+def test_checked_position_switches_strategy(spark):
+    from climgap.operators.rank import position_checked
+
+    rows = [(i % 5, f"s{i:03d}") for i in range(60)]
+    df = spark.createDataFrame(rows, "gap int, state string")
+    small = {(r.gap, r.state): r.position for r in position_checked(df, ["gap", "state"]).collect()}
+    large = {(r.gap, r.state): r.position for r in position_checked(df, ["gap", "state"], small_rows=10).collect()}
+    assert small == large == {k: i + 1 for i, k in enumerate(sorted(rows))}
