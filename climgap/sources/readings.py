@@ -75,13 +75,24 @@ def classify_reading_lines(lines: DataFrame, layout: str = "narrow") -> DataFram
     return with_columns_once(parsed, {"kind": kind.otherwise(F.lit("data"))})
 
 
-def parse_reading_lines(lines: DataFrame, layout: str = "narrow", keep: tuple[str, ...] = ()) -> DataFrame:
+def parse_reading_lines(lines: DataFrame, layout: str = "narrow", keep: tuple[str, ...] = (),
+                        on_malformed: str = "drop") -> DataFrame:
     """Typed readings from the data lines: ``line_id, file_name, station_id, wban, obs_date, temp, n_obs``.
 
     ``temp`` is a two-place decimal. ``keep`` names extra input columns to carry
-    along (for example ``landed_at``).
+    along (for example ``landed_at``). Malformed lines are left out
+    (``on_malformed="drop"``, the default; :func:`malformed_reading_lines`
+    lists them) or stop the job with an error naming the first one met
+    (``on_malformed="fail"``), for loads that must not proceed on bad input.
     """
+    if on_malformed not in ("drop", "fail"):
+        raise ValueError(f"on_malformed must be 'drop' or 'fail', not {on_malformed!r}")
     c = classify_reading_lines(lines, layout)
+    if on_malformed == "fail":
+        bad = F.col("kind").isin(*MALFORMED_KINDS)
+        message = F.concat(F.lit("malformed reading line "), F.col("line_id").cast("string"), F.lit(" ("),
+                           F.col("kind"), F.lit("): "), F.col("line"))
+        c = c.where(F.when(bad, F.raise_error(message)).otherwise(F.lit(True)))
     return c.where(F.col("kind") == "data").select(*READING_COLUMNS, *keep)
 
 

@@ -134,3 +134,15 @@ def test_checked_position_switches_strategy(spark):
     small = {(r.gap, r.state): r.position for r in position_checked(df, ["gap", "state"]).collect()}
     large = {(r.gap, r.state): r.position for r in position_checked(df, ["gap", "state"], small_rows=10).collect()}
     assert small == large == {k: i + 1 for i, k in enumerate(sorted(rows))}
+
+
+def test_malformed_lines_can_stop_the_load(spark):
+    import pytest
+
+    good = golden.reading("100001", "20060101", "40.0", "24")
+    # A made-up line with an impossible date.
+    bad = golden.reading("100001", "20061301", "40.0", "24")
+    ok = rd.parse_reading_lines(_reading_lines(spark, [good, "", "STN--- x"]), on_malformed="fail")
+    assert ok.count() == 1
+    with pytest.raises(Exception, match="malformed reading line 1"):
+        rd.parse_reading_lines(_reading_lines(spark, [good, bad]), on_malformed="fail").collect()
