@@ -61,11 +61,6 @@ def ranking_columns(ranked: DataFrame) -> DataFrame:
     )
 
 
-def gap_ranking(readings: DataFrame, stations: DataFrame) -> DataFrame:
-    """The ranking as one plan from typed readings and kept stations."""
-    return ranked_extremes(state_extremes(monthly_means(readings, stations)))
-
-
 def _ranking_job(spark: SparkSession, folder: str, label: str, country: str = "US", layout: str = "narrow",
                  quoted: bool = False, out: str | None = None) -> DataFrame:
     """Run one ranking: quarantine bad reading lines, save the ranking and its ordered report."""
