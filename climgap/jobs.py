@@ -40,6 +40,7 @@ BATCH_JOBS: dict[str, Job] = {
     "malformed_station_lines": parsing.malformed_station_lines,
     "reading_file_profile": quality.reading_file_profile,
     "delivery_lag_profile": quality.delivery_lag_profile,
+    "station_quality_scorecard": quality.station_quality_scorecard,
     "conflicting_redeliveries": quality.conflicting_redeliveries,
     "latest_reading_per_station_day": quality.latest_reading_per_station_day,
     "orphan_reading_stations": quality.orphan_reading_stations,

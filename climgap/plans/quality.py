@@ -216,3 +216,52 @@ def delivery_lag_profile(spark: SparkSession, folder: str) -> DataFrame:
         F.first("n").alias("n_lines"), share_within(1), share_within(2), share_within(7), share_within(30),
         pct(0.5, "p50_days"), pct(0.9, "p90_days"), pct(0.99, "p99_days"), F.max("lag").alias("max_days"),
     )
+
+
+def station_quality_scorecard(spark: SparkSession, folder: str, late_days: int = 2) -> DataFrame:
+    """Per station id, how trustworthy its lines are: malformed, missing, repeated, corrected and late lines.
+
+    Over every line that is neither blank nor a block header, keyed by the
+    id in characters 1-6: ``n_lines``; ``n_malformed`` (malformed kinds);
+    ``n_missing`` (data lines whose whole temperature field is ``9999.9``);
+    ``n_repeated`` (lines repeating an earlier line of the id verbatim);
+    ``n_late`` (data lines landing more than ``late_days`` UTC days after
+    their date); ``n_corrected_days`` (station days delivered with two or
+    more different full temperatures); ``clean_share`` = share of lines that
+    are none of malformed, missing or repeated.
+    """
+    c = classified_for(spark, folder, "narrow").where(~F.col("kind").isin("blank", "header"))
+    full_text = java_trim(F.substring("body", 25, 6))
+    is_data = F.col("kind") == "data"
+    flagged = c.select(
+        "station_id", "body",
+        F.col("kind").isin(*MALFORMED_KINDS).cast("int").alias("malformed"),
+        (is_data & (full_text == MISSING_TEMP)).cast("int").alias("missing"),
+        (is_data & (F.datediff(utc_date("landed_at"), F.col("obs_date")) > late_days)).cast("int").alias("late"),
+    )
+    # Same text, same id: one group per distinct line, so repeats are count - 1.
+    per_text = flagged.groupBy("station_id", "body").agg(
+        F.count(F.lit(1)).alias("c"), F.sum("late").alias("late"),
+        F.max("malformed").alias("malformed"), F.max("missing").alias("missing"),
+    )
+    lines = per_text.groupBy("station_id").agg(
+        F.sum("c").alias("n_lines"),
+        F.sum(F.col("malformed") * F.col("c")).alias("n_malformed"),
+        F.sum(F.col("missing") * F.col("c")).alias("n_missing"),
+        F.sum(F.col("c") - 1).alias("n_repeated"),
+        F.sum("late").cast("bigint").alias("n_late"),
+        F.sum(F.when((F.col("malformed") + F.col("missing")) == 0, F.col("c") - 1).otherwise(F.col("c")))
+        .alias("n_flagged"),
+    )
+    full = readings_for(spark, folder, "full")
+    per_value = full.groupBy("station_id", "wban", "obs_date", "temp").agg(F.count(F.lit(1)).alias("n"))
+    per_day = per_value.groupBy("station_id", "wban", "obs_date").agg(F.count(F.lit(1)).alias("n_values"))
+    corrected = per_day.groupBy("station_id").agg(
+        F.sum((F.col("n_values") >= 2).cast("bigint")).alias("n_corrected_days")
+    )
+    out = lines.join(corrected, "station_id", "left")
+    return out.select(
+        "station_id", "n_lines", "n_malformed", "n_missing", "n_repeated", "n_late",
+        F.coalesce("n_corrected_days", F.lit(0).cast("bigint")).alias("n_corrected_days"),
+        (1 - F.col("n_flagged") / F.col("n_lines")).alias("clean_share"),
+    )

@@ -449,6 +449,29 @@ FROM joined"""
 MEANS_WITHOUT_YEAR = _with(_NARROW, _KEPT_US, _JOINED, _MONTHLY) + """
 SELECT state, month, mean_h / 100.0 AS mean_temp FROM monthly"""
 
+STATION_QUALITY_SCORECARD = _with(_NARROW) + rf""",
+  lines AS (
+    SELECT station_id, body,
+           kind IN ('short', 'bad_date', 'bad_number') AS malformed,
+           kind = 'data' AND regexp_replace(substr(body, 25, 6), {_TRIM}) = '9999.9' AS missing,
+           kind = 'data' AND CAST(timezone('UTC', landed_at) AS DATE) - obs_date > 2 AS late,
+           row_number() OVER (PARTITION BY station_id, body ORDER BY line_id) > 1 AS repeated
+    FROM rk WHERE kind NOT IN ('blank', 'header')),
+  full_days AS (
+    SELECT station_id, count(*) AS n_corrected_days FROM (
+      SELECT station_id, wban, obs_date FROM (
+        SELECT r.station_id, r.wban, r.obs_date, CAST(regexp_replace(substr(k.body, 25, 6), {_TRIM}) AS DECIMAL(10,2)) AS t
+        FROM rk k JOIN readings r USING (line_id)
+        WHERE regexp_replace(substr(k.body, 25, 6), {_TRIM}) <> '9999.9'
+          AND regexp_full_match(regexp_replace(substr(k.body, 25, 6), {_TRIM}), {_NUMBER}))
+      GROUP BY ALL HAVING count(DISTINCT t) >= 2)
+    GROUP BY station_id)
+SELECT station_id, count(*) AS n_lines, count(*) FILTER (WHERE malformed) AS n_malformed,
+       count(*) FILTER (WHERE missing) AS n_missing, count(*) FILTER (WHERE repeated) AS n_repeated,
+       count(*) FILTER (WHERE late) AS n_late, coalesce(any_value(d.n_corrected_days), 0) AS n_corrected_days,
+       1 - count(*) FILTER (WHERE malformed OR missing OR repeated) / count(*) AS clean_share
+FROM lines LEFT JOIN full_days d USING (station_id) GROUP BY station_id"""
+
 
 def all_restated() -> dict[str, str]:
     """Query name to SQL for every restated query."""
@@ -517,6 +540,7 @@ def all_restated() -> dict[str, str]:
         "gap_sort_stage": GAP_SORT_STAGE,
         "ranking_change_between_periods": RANKING_CHANGE_BETWEEN_PERIODS,
         "delivery_lag_profile": DELIVERY_LAG_PROFILE,
+        "station_quality_scorecard": STATION_QUALITY_SCORECARD,
         "scan_fixed_width": FIXED_WIDTH_FIELDS,
         "project_calendar": JOINED_TERMS,
         "project_weighted_term": JOINED_TERMS,

@@ -66,6 +66,7 @@ JOBS = {
     "gap_sort_stage": stages.gap_sort_stage,
     "ranking_change_between_periods": stages.ranking_change_between_periods,
     "delivery_lag_profile": quality.delivery_lag_profile,
+    "station_quality_scorecard": quality.station_quality_scorecard,
     "scan_fixed_width": parsing.fixed_width_fields,
     "project_calendar": means.joined_terms,
     "project_weighted_term": means.joined_terms,
