@@ -84,10 +84,15 @@ def quarantine_stream(stream: DataFrame, out: str, checkpoint: str, available_no
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
+def static_side(df: DataFrame) -> DataFrame:
+    """Save a static table once, so micro-batches join the saved rows instead of recomputing them."""
+    return df.checkpoint(eager=True)
+
+
 def monthly_sums(stream: DataFrame, stations: DataFrame) -> DataFrame:
     """Running sums per state, year and month over the joined stream (narrow temperatures)."""
     c = classify_reading_lines(stream, "narrow").where(F.col("kind") == "data")
-    joined = with_year_month(c.join(station_listings(stations), "station_id"))
+    joined = with_year_month(c.join(static_side(station_listings(stations)), "station_id"))
     k = F.col("n_listings")
     return joined.groupBy("state", "year", "month").agg(
         F.sum(temp_hundredths("temp") * F.col("n_obs") * k).cast("decimal(38,0)").alias("s"),
@@ -131,7 +136,7 @@ def start_station_join(stream: DataFrame, stations: DataFrame, out: str, checkpo
     restart no row is appended twice.
     """
     c = classify_reading_lines(stream, "narrow").where(F.col("kind") == "data")
-    kept = stations.select("station_id", "state")
+    kept = static_side(stations.select("station_id", "state"))
     rows = c.join(kept, "station_id").select(
         "obs_date", F.col("temp").cast("double").alias("temp"), "n_obs", "state", "station_id"
     )
