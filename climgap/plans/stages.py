@@ -138,27 +138,31 @@ def stage_sort(spark: SparkSession, extremes_text_path: str, out: str) -> DataFr
 def run_all_stages(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Run (or finish) the four stages from the raw sources and return the ranking.
 
-    Completed stage outputs under ``root`` are reused; a stage whose output
-    is missing or partial is run again. Any failing stage raises, so the
-    run reports success only when every stage succeeded.
+    Committed stage outputs under ``root`` are reused; a stage whose output
+    is missing or partial is run again, and so is every stage after it, whose
+    input has changed. Any failing stage raises, so the run reports success
+    only when every stage succeeded.
     """
     run = StageRun(spark, root or new_run_dir(spark, "four_stages"))
+    redo = False
     joined = run.completed("joined")
     if joined is None:
-        joined = run.folder("joined")
+        joined, redo = run.folder("joined"), True
         stage_join(spark, folder, joined, quarantine=run.folder("quarantine_readings"))
-    means = run.completed("means")
+    means = None if redo else run.completed("means")
     if means is None:
-        means = run.folder("means")
+        means, redo = run.folder("means"), True
         stage_means(spark, joined, means, quarantine=run.folder("quarantine_joined"))
-    ext_path = run.completed("extremes")
+    ext_path = None if redo else run.completed("extremes")
     if ext_path is None:
-        ext_path = run.fresh_folder("extremes")
+        ext_path, redo = run.fresh_folder("extremes"), True
         stage_extremes(spark, means, ext_path)
-    ext = stage_sort(spark, ext_path, run.folder("ranking"))
-    for stage in ("joined", "means", "ranking"):
-        if not is_complete(spark, run.folder(stage)):
-            raise RuntimeError(f"stage output {run.folder(stage)} was not committed")
+    if redo or run.completed("ranking") is None:
+        stage_sort(spark, ext_path, run.folder("ranking"))
+    for path in (joined, means, ext_path, run.folder("ranking")):
+        if not is_complete(spark, path):
+            raise RuntimeError(f"stage output {path} was not committed")
+    ext = st.read_extremes_text(read_text(spark, ext_path))
     return ranked_extremes(ext.drop("line"))
 
 
