@@ -78,3 +78,18 @@ def test_means_text_round_trip_keeps_long_states(spark):
     ).withColumn("mean_temp", F.col("mean_temp").cast("decimal(18,2)"))
     back = st.read_means_text(st.means_text(means_df))
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, means_df.collect()), key=str)
+
+
+def test_extremes_text_round_trip_with_odd_states(spark):
+    # Made-up states: a comma, a leading space and three letters all survive the layout.
+    rows = [("A,B", 1, "-5.50", 8, "95.00", "100.50"), (" CA", 2, "0.00", 2, "0.00", "0.00"),
+            ("ABC", 12, "42.05", 7, "90.10", "48.05")]
+    ext = spark.createDataFrame(rows, "state string, low_month int, low_temp string, high_month int, "
+                                      "high_temp string, gap string")
+    ext = ext.select("state", "low_month", *[F.col(c).cast("decimal(18,2)").alias(c) for c in ("low_temp",)],
+                     "high_month", *[F.col(c).cast("decimal(18,2)").alias(c) for c in ("high_temp", "gap")])
+    text = st.extremes_text(ext)
+    lines = sorted(r.value for r in text.collect())
+    assert " CA\tFEBRUARY,0.0,FEBRUARY,0.0,0.0" in lines and "ABC\tDECEMBER,42.05,JULY,90.1,48.05" in lines
+    back = st.read_extremes_text(text).drop("line")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, ext.collect()))
