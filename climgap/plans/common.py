@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climgap.sources.readings import classify_reading_lines, malformed_reading_lines, parse_reading_lines
+from climgap.session import path_exists
+from climgap.sources.readings import (
+    MALFORMED_KINDS, classify_reading_lines, parse_reading_lines,
+)
 from climgap.sources.stations import parse_station_list, parse_station_list_quoted, select_stations
 from climgap.sources.tables import reading_lines, station_lines
 
@@ -28,9 +31,33 @@ def classified_for(spark: SparkSession, folder: str, layout: str = "narrow") ->
     return classify_reading_lines(reading_lines(spark, folder), layout)
 
 
-def quarantine_readings(spark: SparkSession, folder: str, out: str, layout: str = "narrow") -> None:
-    """Save every malformed reading line with its reason under ``out``."""
-    malformed_reading_lines(reading_lines(spark, folder), layout).write.mode("overwrite").parquet(out)
+def typed_readings(spark: SparkSession, folder: str, out: str, layout: str = "narrow",
+                   keep: tuple[str, ...] = ()) -> DataFrame:
+    """Parse the reading lines once, saving typed readings and the quarantine together.
+
+    One pass over the raw lines writes ``out/typed/part=data`` (typed rows)
+    and ``out/typed/part=malformed`` (the malformed lines with their reason);
+    blank and header lines are dropped. The returned typed readings are read
+    back from the saved table, so jobs aggregate compact columns instead of
+    parsing the text a second time for the quarantine.
+    """
+    c = classify_reading_lines(reading_lines(spark, folder), layout)
+    bad = F.col("kind").isin(*MALFORMED_KINDS)
+    rows = c.where((F.col("kind") == "data") | bad).select(
+        "line_id", "file_name", "station_id", "wban", "obs_date", "temp", "n_obs", *keep,
+        F.when(bad, F.col("line")).alias("line"), F.when(bad, F.col("kind")).alias("reason"),
+        F.when(bad, F.lit("malformed")).otherwise(F.lit("data")).alias("part"),
+    )
+    rows.write.mode("overwrite").partitionBy("part").parquet(f"{out}/typed")
+    if not path_exists(spark, f"{out}/typed/part=data"):
+        return rows.where(F.lit(False)).drop("line", "reason", "part")
+    return spark.read.parquet(f"{out}/typed/part=data").drop("line", "reason")
+
+
+def quarantined(spark: SparkSession, out: str) -> DataFrame:
+    """The malformed lines saved by :func:`typed_readings` under ``out``."""
+    path = f"{out}/typed/part=malformed"
+    return spark.read.parquet(path).select("line_id", "file_name", "line", "reason")
 
 
 def with_year_month(df: DataFrame, date: str = "obs_date") -> DataFrame:

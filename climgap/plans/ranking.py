@@ -17,8 +17,7 @@ from climgap.operators.aggregate import extremes, with_mean
 from climgap.operators.join import state_period_sums
 from climgap.operators.rank import position_checked
 from climgap.plans.common import (
-    as_double, quarantine_readings, readings_for, save_and_reload, stations_for, with_year_month,
-    write_ordered_text,
+    as_double, save_and_reload, stations_for, typed_readings, with_year_month, write_ordered_text,
 )
 from climgap.session import new_run_dir
 from climgap.sources.stage_text import extremes_text, pooled_report_text, two_places
@@ -65,9 +64,8 @@ def _ranking_job(spark: SparkSession, folder: str, label: str, country: str = "U
                  quoted: bool = False, out: str | None = None) -> DataFrame:
     """Run one ranking: quarantine bad reading lines, save the ranking and its ordered report."""
     out = out or new_run_dir(spark, label)
-    quarantine_readings(spark, folder, f"{out}/quarantine", layout)
+    readings = typed_readings(spark, folder, out, layout)
     stations = stations_for(spark, folder, country, quoted)
-    readings = readings_for(spark, folder, layout)
     ext = save_and_reload(spark, state_extremes(monthly_means(readings, stations)), f"{out}/extremes")
     ranking = position_checked(ext, ["gap", "state"], saved=True)
     write_ordered_text(extremes_text(ranking, "position"), ["position"], f"{out}/report")
@@ -114,8 +112,7 @@ def pooled_report(means: DataFrame) -> DataFrame:
 def state_gap_ranking_pooled(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """US states ranked by the gap between their warmest and coldest calendar month, all years pooled."""
     out = out or new_run_dir(spark, "state_gap_ranking_pooled")
-    quarantine_readings(spark, folder, f"{out}/quarantine")
-    report = pooled_report(pooled_means(readings_for(spark, folder), stations_for(spark, folder)))
+    report = pooled_report(pooled_means(typed_readings(spark, folder, out), stations_for(spark, folder)))
     saved = save_and_reload(spark, report, f"{out}/ranking")
     write_ordered_text(pooled_report_text(saved, "position"), ["position"], f"{out}/report")
     return saved.select("state", "highest", "lowest", *as_double("gap"), "position")

@@ -26,8 +26,7 @@ from climgap.operators.aggregate import extremes, weighted_sums, with_mean
 from climgap.operators.join import attach_stations, state_period_sums
 from climgap.operators.rank import global_position, position_checked
 from climgap.plans.common import (
-    as_double, quarantine_readings, readings_for, save_and_reload, stations_for, with_year_month,
-    write_ordered_text,
+    as_double, readings_for, save_and_reload, stations_for, typed_readings, with_year_month, write_ordered_text,
 )
 from climgap.plans.ranking import monthly_means, ranked_extremes, state_extremes
 from climgap.session import is_complete, list_children, new_run_dir, path_exists
@@ -104,10 +103,13 @@ class StageRun:
 
 
 def stage_join(spark: SparkSession, folder: str, out: str, quarantine: str | None = None) -> None:
-    """Stage 1: parse both raw sources, quarantine bad reading lines, save joined rows as text."""
-    if quarantine:
-        quarantine_readings(spark, folder, quarantine)
-    rows = joined_rows(readings_for(spark, folder), stations_for(spark, folder))
+    """Stage 1: parse both raw sources, quarantine bad reading lines, save joined rows as text.
+
+    With ``quarantine`` the readings are parsed once into typed rows and
+    quarantined lines under that folder.
+    """
+    readings = typed_readings(spark, folder, quarantine) if quarantine else readings_for(spark, folder)
+    rows = joined_rows(readings, stations_for(spark, folder))
     write_text(st.joined_text(rows), out, "overwrite")
 
 
@@ -185,8 +187,7 @@ def resume_from_saved_join(spark: SparkSession, folder: str, root: str | None =
 def station_join_stage(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Stage 1 as a query: saves the joined text and returns the joined rows."""
     out = out or new_run_dir(spark, "station_join_stage")
-    quarantine_readings(spark, folder, f"{out}/quarantine")
-    rows = save_and_reload(spark, joined_rows(readings_for(spark, folder), stations_for(spark, folder)),
+    rows = save_and_reload(spark, joined_rows(typed_readings(spark, folder, out), stations_for(spark, folder)),
                            f"{out}/rows")
     write_text(st.joined_text(rows), f"{out}/joined", "overwrite")
     return rows.select("obs_date", *as_double("temp"), "n_obs", "state", "station_id")
@@ -228,10 +229,10 @@ def gap_sort_stage(spark: SparkSession, folder: str, out: str | None = None) ->
 # ---------------------------------------------------------------- jobs built on the stages
 
 
-def combined_sums(spark: SparkSession, folder: str) -> DataFrame:
+def combined_sums(spark: SparkSession, folder: str, readings: DataFrame | None = None) -> DataFrame:
     """Monthly sums over fresh joined rows plus the well-formed saved join rows, in one scale."""
-    fresh = state_period_sums(with_year_month(readings_for(spark, folder)), stations_for(spark, folder),
-                              ["year", "month"])
+    readings = readings if readings is not None else readings_for(spark, folder)
+    fresh = state_period_sums(with_year_month(readings), stations_for(spark, folder), ["year", "month"])
     # Saved counts carry two decimals, so bring the fresh sums to hundredths of a count as well.
     fresh = fresh.select("state", "year", "month", (F.col("s") * 100).alias("s"), (F.col("w") * 100).alias("w"))
     saved = saved_join_sums(with_year_month(st.parse_saved_join(joined_lines(spark, folder))),
@@ -244,9 +245,9 @@ def combined_sums(spark: SparkSession, folder: str) -> DataFrame:
 def combined_years_ranking(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Ranking over the saved join output of earlier years plus a fresh join of the new yearly files."""
     out = out or new_run_dir(spark, "combined_years_ranking")
-    quarantine_readings(spark, folder, f"{out}/quarantine_readings")
+    readings = typed_readings(spark, folder, f"{out}/readings")
     st.malformed_saved_join(joined_lines(spark, folder)).write.mode("overwrite").parquet(f"{out}/quarantine_joined")
-    means = with_mean(combined_sums(spark, folder)).select("state", "year", "month", "mean_temp")
+    means = with_mean(combined_sums(spark, folder, readings)).select("state", "year", "month", "mean_temp")
     return ranked_extremes(state_extremes(means))
 
 

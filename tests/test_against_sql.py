@@ -108,3 +108,13 @@ def test_summaries_within_tolerance(spark, sf001):
             assert sid not in hh
     q = summaries.approx_temperature_quantiles(spark, sf001).collect()
     assert all(r.p10 <= r.p50 <= r.p90 for r in q)
+
+
+def test_one_pass_quarantine_equals_malformed_lines(spark, sf001, tmp_path):
+    from climgap.plans.common import quarantined
+
+    out = str(tmp_path / "run")
+    ranking.state_gap_ranking(spark, sf001, out=out)
+    got = spark_rows(quarantined(spark, out))
+    want = spark_rows(parsing.malformed_reading_lines(spark, sf001).select("line_id", "file_name", "line", "reason"))
+    assert got == want and sum(got.values()) > 0
