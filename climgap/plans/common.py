@@ -43,10 +43,11 @@ def typed_readings(spark: SparkSession, folder: str, out: str, layout: str = "na
     """
     c = classify_reading_lines(reading_lines(spark, folder), layout)
     bad = F.col("kind").isin(*MALFORMED_KINDS)
-    rows = c.where((F.col("kind") == "data") | bad).select(
+    # Lines holding the missing-value marker (full layout only) are kept apart for counting.
+    part = F.when(bad, F.lit("malformed")).when(F.col("kind") == "missing", F.lit("missing")).otherwise(F.lit("data"))
+    rows = c.where(F.col("kind").isin("data", "missing") | bad).select(
         "line_id", "file_name", "station_id", "wban", "obs_date", "temp", "n_obs", *keep,
-        F.when(bad, F.col("line")).alias("line"), F.when(bad, F.col("kind")).alias("reason"),
-        F.when(bad, F.lit("malformed")).otherwise(F.lit("data")).alias("part"),
+        F.when(bad, F.col("line")).alias("line"), F.when(bad, F.col("kind")).alias("reason"), part.alias("part"),
     )
     rows.write.mode("overwrite").partitionBy("part").parquet(f"{out}/typed")
     if not path_exists(spark, f"{out}/typed/part=data"):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climgap.plans.common import as_double
+from climgap.plans.common import as_double, typed_readings
 from climgap.session import new_run_dir
 from climgap.sources import readings as rd
 from climgap.sources import stage_text as st
@@ -43,21 +43,18 @@ def _typed(df: DataFrame) -> DataFrame:
 def parse_reading_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Typed readings with the four-character (narrow) temperature read; malformed lines quarantined."""
     out = out or new_run_dir(spark, "parse_reading_lines")
-    lines = reading_lines(spark, folder)
-    rd.malformed_reading_lines(lines, "narrow").write.mode("overwrite").parquet(f"{out}/quarantine")
-    return _typed(rd.parse_reading_lines(lines, "narrow"))
+    return _typed(typed_readings(spark, folder, out, "narrow"))
 
 
 def parse_reading_lines_full(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Typed readings from the whole temperature field; malformed lines quarantined, missing values counted."""
     out = out or new_run_dir(spark, "parse_reading_lines_full")
-    lines = reading_lines(spark, folder)
-    classified = rd.classify_reading_lines(lines, "full")
-    rd.malformed_reading_lines(lines, "full").write.mode("overwrite").parquet(f"{out}/quarantine")
-    classified.groupBy("file_name").agg(
-        F.sum((F.col("kind") == "missing").cast("bigint")).alias("missing_lines")
+    rows = typed_readings(spark, folder, out, "full")
+    typed = spark.read.parquet(f"{out}/typed")
+    typed.groupBy("file_name").agg(
+        F.sum((F.col("part") == "missing").cast("bigint")).alias("missing_lines")
     ).write.mode("overwrite").parquet(f"{out}/missing_per_file")
-    return _typed(classified.where(F.col("kind") == "data"))
+    return _typed(rows)
 
 
 def malformed_reading_lines(spark: SparkSession, folder: str) -> DataFrame:
