@@ -120,7 +120,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_share: float
             finder = ItemFinder(items, error_share)
             for frame in frames:
                 out = [(k, *m) for k, value in zip(frame["key"], frame["text"]) for m in finder.matches(plain(value))]
-                yield pd.DataFrame(out, columns=["key", "item", "distance", "end"])
+                if out:
+                    yield pd.DataFrame(out, columns=["key", "item", "distance", "end"])
 
         part = texts.mapInPandas(search, f"key {kinds[0]}, item {kinds[1]}, distance int, end long")
         found = part if found is None else found.unionByName(part)

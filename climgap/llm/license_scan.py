@@ -131,7 +131,8 @@ def license_notices(docs: DataFrame, wordings: Mapping[str, str] = WORDINGS, lea
                 for name, wording in known.items():
                     if len(set(wording) - there) <= (1 - least) * len(wording):
                         out += [(k, name, *place) for place in notices(words, wording, least)]
-            yield pd.DataFrame(out, columns=["key", "license", "coverage", "first_word", "last_word"])
+            if out:
+                yield pd.DataFrame(out, columns=["key", "license", "coverage", "first_word", "last_word"])
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInPandas(

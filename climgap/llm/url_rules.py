@@ -80,7 +80,8 @@ def token_counts(urls: DataFrame, wanted: set[str], url: str = "url") -> dict[st
         for frame in frames:
             for text in frame["url"].dropna():
                 found.update(wanted & set(_TOKEN.findall(split_url(text)[2].translate(_LOWER))))
-        yield pd.DataFrame({"token": list(found), "n": list(found.values())})
+        if found:  # tasks without rows to give yield nothing
+            yield pd.DataFrame({"token": list(found), "n": list(found.values())})
 
     counts = urls.select(F.col(url).alias("url")).mapInPandas(count, "token string, n long")
     return {r["token"]: r["n"] for r in counts.groupBy("token").agg(F.sum("n").alias("n")).collect()}
