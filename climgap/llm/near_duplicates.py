@@ -9,8 +9,9 @@ pairs of signatures within the distance share a key.
 
 A key may be held by thousands of near copies. These are not paired with each other. First
 each set is compared with one centre among those that share its keys, which joins most of a
-group. Then sets that share a key but are not yet joined are compared, unless too few of
-their sequences occur in any other set. Links are always confirmed on the full sets.
+group. Then groups that share a key but are not yet joined are gathered, and their sets are
+compared in blocks, which give a link for each set and group at most. Links are always
+confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -158,24 +159,58 @@ def _centres(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return _batches(find(), ["id", "to", "far"])
 
 
-def _open_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs under one key that are not joined yet and may still be similar.
-
-    ``n`` is the size of a set and ``common`` how many of its sequences other sets hold; no pair has more in common.
-    """
+def _open_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Under each key, links between the joined groups that hold sets which may be similar to each other's."""
     def find():
-        for _, _, ids, bits, joined, n, common in _groups(batches, ["key", "block", "id", "bits", "joined", "n", "common"], 2):
+        for _, _, bits, joined, n in _groups(batches, ["key", "block", "bits", "joined", "n"], 2):
             groups, at, sizes = np.unique(joined, return_inverse=True, return_counts=True)
+            met = np.zeros(len(groups), bool)
             for i in np.flatnonzero(at != np.argmax(sizes)):
-                fits = ((joined != joined[i]) & (_apart(bits, bits[i]) <= FARTHEST_BITS)
-                        & (7 * np.minimum(common, common[i]) >= 3 * (n + n[i])))
+                fits = _may_match(bits, joined, n, i)
                 if fits.any():
-                    to = ids[fits]
-                    yield np.minimum(to, ids[i]), np.maximum(to, ids[i])
+                    met[at[fits]] = met[at[i]] = True
+            if met.any():
+                linked = groups[met]
+                yield np.full(len(linked) - 1, linked[0]), linked[1:]
 
     return _batches(find(), ["a", "b"])
 
 
+def _may_match(bits: np.ndarray, joined: np.ndarray, n: np.ndarray, i: int) -> np.ndarray:
+    """Which sets are in another group than set ``i`` and near enough to it in signature and size."""
+    return (joined != joined[i]) & (4 * np.minimum(n, n[i]) >= 3 * np.maximum(n, n[i])) & (_apart(bits, bits[i]) <= FARTHEST_BITS)
+
+
+def _links_between(table: pa.Table) -> pa.Table:
+    """Links between sets of different groups, confirmed on the full sets; one for each set and other group."""
+    ids, bits, joined, n = (table[c].to_numpy() for c in ("id", "bits", "joined", "n"))
+    sets = table["set"].combine_chunks()
+    _, codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    starts = np.cumsum(n) - n
+    _, at, sizes = np.unique(joined, return_inverse=True, return_counts=True)
+    held, out = np.zeros(codes.max() + 1, bool), [(ids[:0], ids[:0])]
+    for i in np.flatnonzero(at != np.argmax(sizes)):
+        fits = _may_match(bits, joined, n, i)
+        if fits.any():
+            own = codes[starts[i]:starts[i] + n[i]]
+            held[own] = True
+            common = np.add.reduceat(held[codes], starts, dtype=np.int64)
+            held[own] = False
+            linked = np.flatnonzero(fits & (100 * common >= 75 * (n + n[i] - common)))
+            linked = linked[np.unique(joined[linked], return_index=True)[1]]
+            out.append((np.full(len(linked), ids[i]), ids[linked]))
+    a, b = map(np.concatenate, zip(*out))
+    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+
+def _in_blocks(rows: DataFrame, counts: DataFrame, by: str) -> DataFrame:
+    """Deal the rows of each ``by`` into blocks so that every two blocks meet in one task; ``counts`` has ``c``, their number."""
+    own = F.pmod(F.xxhash64("id"), F.col("_blocks"))
+    other = F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)
+    return rows.join(counts.select(by, F.ceil(F.col("c") / (BLOCK // 2)).alias("_blocks")), by).withColumn(
+        "block", F.explode(F.transform(other, lambda i: F.least(i, own) * (1 << 20) + F.greatest(i, own)))).drop("_blocks")
+
+
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``a, b`` whose full sets are similar enough."""
     one = pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("x")), "a")
@@ -219,21 +254,19 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         "b")).distinct(), sets), f"{run}/first-links")
     joined = save_and_reload(spark, components(found), f"{run}/first-components")
 
-    alone = sets.select("id", F.explode("set").alias("s")).groupBy("s").agg(
-        F.count(F.lit(1)).alias("c"), F.min("id").alias("id")).where("c = 1").groupBy("id").agg(F.count("s").alias("own"))
-    left = active.select("id").join(classes, "id").join(joined.withColumnRenamed("node", "id"), "id", "left").join(
-        alone, "id", "left").select("id", "bits", "sign", F.coalesce("component", "id").alias("joined"), "n",
-                                    (F.col("n") - F.coalesce("own", F.lit(0))).alias("common")).where("4 * common >= 3 * n")
-    rows = left.mapInArrow(_spread, "key long, id long, bits long, joined long, n long, common long")
-    mixed_keys = rows.groupBy("key").agg(F.min("joined").alias("x"), F.max("joined").alias("y"), F.count(
-        F.lit(1)).alias("c")).where("x < y").select("key", F.ceil(F.col("c") / (BLOCK // 2)).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    # Every two blocks of a key meet in one task.
-    block = F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.least(i, own) * F.lit(
-        1 << 20).cast("long") + F.greatest(i, own))).alias("block")
-    pairs = rows.join(mixed_keys, "key").select("key", block, "id", "bits", "joined", "n", "common").repartition(
-        "key", "block").sortWithinPartitions("key", "block").mapInArrow(_open_pairs, "a long, b long").distinct()
-    links = save_and_reload(spark, found.unionByName(_similar(pairs, sets)), f"{run}/links")
+    # Groups that share a key and are not joined yet, gathered so that each full set is sent to few tasks.
+    left = active.select("id").join(classes, "id").join(joined.withColumnRenamed("node", "id"), "id", "left").select(
+        "id", "bits", "sign", F.coalesce("component", "id").alias("joined"), "n")
+    rows = left.mapInArrow(_spread, "key long, id long, bits long, joined long, n long")
+    shared = rows.groupBy("key").agg(F.min("joined").alias("x"), F.max("joined").alias("y"), F.count(
+        F.lit(1)).alias("c")).where("x < y")
+    meeting = _in_blocks(rows, shared, "key").select("key", "block", "id", "bits", "joined", "n").repartition(
+        "key", "block").sortWithinPartitions("key", "block").mapInArrow(_open_links, "a long, b long")
+    places = save_and_reload(spark, left.drop("sign").join(components(meeting).select(
+        F.col("node").alias("joined"), F.col("component").alias("place")), "joined"), f"{run}/places")
+    more = _in_blocks(places, places.groupBy("place").agg(F.count(F.lit(1)).alias("c")), "place").join(
+        sets, "id").groupBy("place", "block").applyInArrow(_links_between, "a long, b long")
+    links = save_and_reload(spark, found.unionByName(more), f"{run}/links")
 
     whole = components(links)
     groups = classes.select("same", "id").join(whole.withColumnRenamed("node", "id"), "id", "left").select(
