@@ -16,6 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,13 +29,13 @@ BLOCK = PASSAGE // 2
 # Bytes of text whose hashes make up one bucket.
 BUCKET_BYTES = 16_000_000
 
-_LOW = np.uint64(32)
-# Runs are looked up by 39 bits of their hash beside the bucket; chance hits only cost a comparison.
-_RUN_BITS = np.uint64((1 << 40) - 2)
+# Runs are looked up by 31 bits of their hash beside the bucket. As buckets do not grow, chance
+# hits stay at about one in 10,000 runs; they only cost a comparison.
+_RUN_BITS = np.uint64((1 << 32) - 2)
 
 
 def _runs(words: list[bytes]) -> np.ndarray:
-    """39 bits for each run of ``BLOCK`` words and, last, whether the run is a block."""
+    """A hash for each run of ``BLOCK`` words with, in its last bit, whether the run is a block."""
     runs = sequence_hashes(word_hashes(words), BLOCK)
     blocks = np.zeros(len(runs), np.uint64)
     blocks[::BLOCK] = 1
@@ -61,6 +62,20 @@ def _pack(ids: np.ndarray, sizes: np.ndarray, hashes: np.ndarray, buckets: int,
     return rows
 
 
+def _squeezed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress each text, which halves what joins have to move."""
+    squeeze = zstandard.ZstdCompressor().compress
+    for batch in batches:
+        yield pa.record_batch({"id": batch["id"], "text": pa.array(
+            [squeeze(t or b"") for t in batch["text"].to_pylist()], pa.binary())})
+
+
+def _words(texts: pa.Array) -> Iterator[list[bytes]]:
+    """The words of compressed texts."""
+    restore = zstandard.ZstdDecompressor().decompress
+    return (restore(t).split() for t in texts.to_pylist())
+
+
 def _joined(table: pa.Table, name: str, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(table[name].to_pylist()), kind)
 
@@ -81,7 +96,7 @@ def _slices(batches: Iterable[pa.RecordBatch], rows: int = 4_000) -> Iterator[pa
 
 def _hits(table: pa.Table) -> pa.Table:
     """The runs of a bucket that equal a block elsewhere, by text."""
-    runs = _joined(table, "low", np.uint32).astype(np.uint64) | _joined(table, "high", np.uint8).astype(np.uint64) << _LOW
+    runs = _joined(table, "hashes", np.uint32).astype(np.uint64)
     owners = np.repeat(_joined(table, "ids", np.int64), _joined(table, "sizes", np.uint32))
     is_block, runs = (runs & np.uint64(1)).astype(bool), runs & _RUN_BITS
     blocks, counts = np.unique(runs[is_block], return_counts=True)
@@ -110,17 +125,15 @@ def repeated_starts(texts: DataFrame, buckets: int) -> DataFrame:
         for batch in _slices(batches):
             runs = [_runs((t or b"").split()) for t in batch["text"].to_pylist()]
             rows = _pack(batch["id"].to_numpy(), np.array([len(r) for r in runs]), np.concatenate(runs), buckets)
-            hashes = rows.pop("hashes")
-            rows["low"] = [h.astype(np.uint32).tobytes() for h in hashes]
-            rows["high"] = [(h >> _LOW).astype(np.uint8).tobytes() for h in hashes]
+            rows["hashes"] = [h.astype(np.uint32).tobytes() for h in rows["hashes"]]
             yield pa.record_batch({"bucket": pa.array(rows.pop("bucket"), pa.int32()), **{
                 k: pa.array(v, pa.binary()) for k, v in rows.items()}})
 
     def passages_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             places, hashes = [], []
-            for text, hits in zip(batch["text"].to_pylist(), batch["hits"].to_pylist()):
-                known = word_hashes(text.split())
+            for words, hits in zip(_words(batch["text"]), batch["hits"].to_pylist()):
+                known = word_hashes(words)
                 hit = np.isin(sequence_hashes(known, BLOCK) & _RUN_BITS, np.frombuffer(b"".join(hits), np.uint64))
                 near = np.convolve(hit, np.ones(PASSAGE - BLOCK + 1, int))[PASSAGE - BLOCK:][:max(0, len(known) - PASSAGE + 1)]
                 places.append(np.flatnonzero(near).astype(np.uint32))
@@ -132,10 +145,10 @@ def repeated_starts(texts: DataFrame, buckets: int) -> DataFrame:
                 k: pa.array(v, pa.binary()) for k, v in rows.items()}})
 
     texts = texts.where("id is not null and text is not null")
-    runs = texts.mapInArrow(runs_of, "bucket int, ids binary, sizes binary, low binary, high binary")
+    runs = texts.mapInArrow(runs_of, "bucket int, ids binary, sizes binary, hashes binary")
     hits = runs.groupBy("bucket").applyInArrow(_hits, "id long, found binary").groupBy("id").agg(
         F.collect_list("found").alias("hits"))
-    passages = texts.join(hits, "id").mapInArrow(
+    passages = texts.mapInArrow(_squeezed, "id long, text binary").join(hits, "id").mapInArrow(
         passages_of, "bucket int, ids binary, sizes binary, hashes binary, starts binary")
     return passages.groupBy("bucket").applyInArrow(_later, "id long, found binary").groupBy("id").agg(
         F.collect_list("found").alias("starts"))
@@ -144,8 +157,7 @@ def repeated_starts(texts: DataFrame, buckets: int) -> DataFrame:
 def _keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in _slices(batches):
         out = []
-        for text, starts in zip(batch["text"].to_pylist(), batch["starts"].to_pylist()):
-            words = (text or b"").split()
+        for words, starts in zip(_words(batch["text"]), batch["starts"].to_pylist()):
             if starts:
                 edges = np.zeros(len(words) + 1, int)
                 at = np.frombuffer(b"".join(starts), np.uint32)
@@ -173,5 +185,5 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     starts = save_and_reload(spark, repeated_starts(texts, size // BUCKET_BYTES + 1), new_run_dir(spark, "repeats"))
-    kept = texts.join(starts, "id", "left").mapInArrow(_keep, "id long, n_words long, n_removed long, text binary")
+    kept = texts.mapInArrow(_squeezed, "id long, text binary").join(starts, "id", "left").mapInArrow(_keep, "id long, n_words long, n_removed long, text binary")
     return kept.select(F.col("id").alias(key), "n_words", "n_removed", F.col("text").cast("string").alias("text"))
