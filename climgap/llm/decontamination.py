@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import ahocorasick
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ERROR_SHARE = 0.05
@@ -131,12 +131,15 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_share: float
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, error_share: float = ERROR_SHARE, text: str = "text",
                       item_text: str = "text", block_chars: int = BLOCK_CHARS) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
-    for items in item_blocks(benchmark, item_text, item_text, block_chars):
+    def without(items: Sequence[Item]) -> Column:
         @F.pandas_udf("boolean")
-        def clean(texts: Iterator[pd.Series], items=items) -> Iterator[pd.Series]:
+        def clean(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
             finder = ItemFinder(items, error_share)
             for series in texts:
                 yield pd.Series([next(finder.matches(plain(t)), None) is None for t in series], dtype=bool)
 
-        docs = docs.where(clean(F.col(text)))
+        return clean(F.col(text))
+
+    for items in item_blocks(benchmark, item_text, item_text, block_chars):
+        docs = docs.where(without(items))
     return docs

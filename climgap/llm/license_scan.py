@@ -8,6 +8,7 @@ with words changed, added or missing.
 
 from __future__ import annotations
 
+import math
 import re
 from bisect import bisect_left
 from collections import Counter
@@ -89,7 +90,7 @@ def notices(words: list[str], wording: list[str], least: float) -> Iterator[tupl
     counts = Counter(words)
     different = sorted(set(wording), key=lambda w: (counts[w], w))
     missing = sum(not counts[w] for w in different)
-    can_miss = int((1 - least) * len(wording))
+    can_miss = len(wording) - math.ceil(least * len(wording) - 1e-9)
     if not wording or missing > can_miss:
         return
     marks = {w: wording.index(w) for w in different[missing:can_miss + 1]}
@@ -104,7 +105,7 @@ def notices(words: list[str], wording: list[str], least: float) -> Iterator[tupl
             tried.add(first // slack)
             part = words[first:first + len(wording) + 3 * slack]
             pairs = aligned(part, wording)
-            if pairs and len(pairs) >= least * len(wording):
+            if pairs and len(pairs) >= len(wording) - can_miss:
                 found.add((-len(pairs), first + pairs[0][0], first + pairs[-1][0]))
     taken: list[tuple[int, int]] = []
     for n, first, last in sorted(found):
@@ -129,7 +130,7 @@ def license_notices(docs: DataFrame, wordings: Mapping[str, str] = WORDINGS, lea
                 words = _WORD.findall(value.lower()) if isinstance(value, str) else []
                 there = set(words)
                 for name, wording in known.items():
-                    if len(set(wording) - there) <= (1 - least) * len(wording):
+                    if len(set(wording) - there) <= (1 - least) * len(wording) + 1e-9:
                         out += [(k, name, *place) for place in notices(words, wording, least)]
             if out:
                 yield pd.DataFrame(out, columns=["key", "license", "coverage", "first_word", "last_word"])
