@@ -58,6 +58,8 @@ def typed_readings(spark: SparkSession, folder: str, out: str, layout: str = "na
 def quarantined(spark: SparkSession, out: str) -> DataFrame:
     """The malformed lines saved by :func:`typed_readings` under ``out``."""
     path = f"{out}/typed/part=malformed"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], "line_id long, file_name string, line string, reason string")
     return spark.read.parquet(path).select("line_id", "file_name", "line", "reason")
 
 
@@ -82,8 +84,8 @@ def save_and_reload(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 def write_ordered_text(lines: DataFrame, order: Sequence[str | Column], path: str, mode: str = "overwrite") -> None:
     """Write a ``value`` column as one text file, rows in ``order``.
 
-    Sorting then merging into one partition keeps the global order. Reports
+    One task takes all lines and sorts them. Reports
     have one line per state or station, so the single task stays bounded by
     the report, not by the input.
     """
-    lines.orderBy(*order).select("value").coalesce(1).write.mode(mode).text(path)
+    lines.repartition(1).sortWithinPartitions(*order).select("value").write.mode(mode).text(path)

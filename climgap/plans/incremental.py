@@ -15,6 +15,7 @@ Both keep their own bookkeeping next to the data, in the shared work folder:
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from dataclasses import dataclass
 
@@ -32,7 +33,9 @@ READING_TABLE_COLUMNS = ["line_id", "file_name", "station_id", "wban", "obs_date
 
 
 def _safe(name: str) -> str:
-    return "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in name)
+    """A file name as part of a path; the digest keeps names apart that differ in other characters."""
+    plain = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in name)
+    return f"{plain}-{hashlib.sha256(name.encode()).hexdigest()[:16]}"
 
 
 @dataclass

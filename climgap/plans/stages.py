@@ -29,7 +29,9 @@ from climgap.plans.common import (
     as_double, readings_for, save_and_reload, stations_for, typed_readings, with_year_month, write_ordered_text,
 )
 from climgap.plans.ranking import monthly_means, ranked_extremes, state_extremes
-from climgap.session import is_complete, list_children, new_run_dir, path_exists
+from climgap.session import (
+    file_state, is_complete, list_children, new_run_dir, path_exists, write_marker,
+)
 from climgap.sources import stage_text as st
 from climgap.sources.tables import joined_lines
 
@@ -92,6 +94,17 @@ class StageRun:
                 return path
         return None
 
+    def record_input(self, folder: str) -> None:
+        """Note which files of ``folder`` this run reads."""
+        write_marker(self.spark, f"{self.root}/input", file_state(self.spark, folder, ("station_lines", "reading_lines")))
+
+    def made_from(self, folder: str) -> bool:
+        """Whether the outputs so far come from the files that ``folder`` holds now."""
+        if not path_exists(self.spark, f"{self.root}/input"):
+            return False
+        noted = "\n".join(r.value for r in self.spark.read.text(f"{self.root}/input").collect())
+        return noted == file_state(self.spark, folder, ("station_lines", "reading_lines"))
+
     def fresh_folder(self, stage: str) -> str:
         """A folder for ``stage`` that does not exist yet, leaving partial output untouched."""
         path = self.folder(stage)
@@ -115,13 +128,10 @@ def stage_join(spark: SparkSession, folder: str, out: str, quarantine: str | Non
 
 def stage_means(spark: SparkSession, joined_text_path: str, out: str, quarantine: str | None = None) -> None:
     """Stage 2: reload joined text, quarantine malformed lines, save monthly means as text."""
-    lines = read_text(spark, joined_text_path).select(
-        F.lit(None).cast("bigint").alias("line_id"), F.lit(None).cast("string").alias("file_name"),
-        F.col("value").alias("line"),
-    )
+    rows = st.read_joined_text(read_text(spark, joined_text_path))
     if quarantine:
-        st.malformed_saved_join(lines).write.mode("overwrite").parquet(quarantine)
-    write_text(st.means_text(means_from_saved_join(st.parse_saved_join(lines))), out, "overwrite")
+        rows.where("obs_date is null").select(F.col("value").alias("line")).write.mode("overwrite").parquet(quarantine)
+    write_text(st.means_text(means_from_saved_join(rows.where("obs_date is not null"))), out, "overwrite")
 
 
 def stage_extremes(spark: SparkSession, means_text_path: str, out: str) -> None:
@@ -137,17 +147,21 @@ def stage_sort(spark: SparkSession, extremes_text_path: str, out: str) -> DataFr
     return ext
 
 
-def run_all_stages(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Run (or finish) the four stages from the raw sources and return the ranking.
+def run_all_stages(spark: SparkSession, folder: str, root: str | None = None, resume: bool = False) -> DataFrame:
+    """Run the four stages from the raw sources and return the ranking.
 
-    Committed stage outputs under ``root`` are reused; a stage whose output
-    is missing or partial is run again, and so is every stage after it, whose
-    input has changed. Any failing stage raises, so the run reports success
-    only when every stage succeeded.
+    Stages 1, 2 and 4 replace older output under ``root``; stage 3 refuses an
+    existing folder. With ``resume``, committed outputs that were made from the
+    same input files are reused; a stage whose output is missing or partial is
+    run again, and so is every stage after it. Partial output of stage 3 stays
+    where it is, and a new folder beside it is used. Any failing stage raises,
+    so the run reports success only when every stage succeeded.
     """
     run = StageRun(spark, root or new_run_dir(spark, "four_stages"))
-    redo = False
-    joined = run.completed("joined")
+    redo = not (resume and run.made_from(folder))
+    if redo:
+        run.record_input(folder)
+    joined = None if redo else run.completed("joined")
     if joined is None:
         joined, redo = run.folder("joined"), True
         stage_join(spark, folder, joined, quarantine=run.folder("quarantine_readings"))
@@ -157,7 +171,7 @@ def run_all_stages(spark: SparkSession, folder: str, root: str | None = None) ->
         stage_means(spark, joined, means, quarantine=run.folder("quarantine_joined"))
     ext_path = None if redo else run.completed("extremes")
     if ext_path is None:
-        ext_path, redo = run.fresh_folder("extremes"), True
+        ext_path, redo = run.fresh_folder("extremes") if resume else run.folder("extremes"), True
         stage_extremes(spark, means, ext_path)
     if redo or run.completed("ranking") is None:
         stage_sort(spark, ext_path, run.folder("ranking"))

@@ -53,6 +53,16 @@ def list_children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def file_state(spark: SparkSession, folder: str, tables: tuple[str, ...]) -> str:
+    """Name, size and time of change of every file of some Parquet tables, a line each."""
+    lines = []
+    for table in tables:
+        fs, p = _fs_and_path(spark, f"{folder}/{table}.parquet")
+        for s in fs.listStatus(p):
+            lines.append(f"{table} {s.getPath().getName()} {s.getLen()} {s.getModificationTime()}")
+    return "\n".join(sorted(lines))
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file atomically enough for bookkeeping (create, then close)."""
     fs, p = _fs_and_path(spark, path)

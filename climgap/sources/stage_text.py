@@ -126,6 +126,21 @@ def parse_saved_join(lines: DataFrame) -> DataFrame:
     )
 
 
+def read_joined_text(lines: DataFrame) -> DataFrame:
+    """Rows of the first stage's own text (``value``), with ``obs_date`` null where a line is malformed.
+
+    The line is cut at the tab and at the last comma, so a state keeps its spaces.
+    """
+    def part(i: int) -> Column:
+        return F.regexp_extract("value", r"\A(\d{8}),([^,\t]*),([^,\t]*)\t(.*),([^,]*)\z", i)
+
+    rows = with_columns_once(lines, {
+        "obs_date": parse_compact_date(part(1)), "temp": parse_decimal(part(2), TEMP_TYPE),
+        "n_obs": parse_decimal(part(3), "decimal(12,2)"), "state": part(4), "station_id": part(5)})
+    good = F.col("temp").isNotNull() & F.col("n_obs").isNotNull()
+    return rows.withColumn("obs_date", F.when(good, F.col("obs_date")))
+
+
 def malformed_saved_join(lines: DataFrame) -> DataFrame:
     """Quarantine of saved join lines that are not well-formed."""
     c = classify_saved_join(lines)

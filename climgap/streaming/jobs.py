@@ -146,14 +146,14 @@ def start_station_join(stream: DataFrame, stations: DataFrame, out: str, checkpo
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
-def start_malformed_counts(stream: DataFrame, out: str, checkpoint: str, lateness: str = "2 days",
+def start_malformed_counts(stream: DataFrame, out: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
     """Count all and malformed lines per file and UTC landing day; changed rows published per batch.
 
-    Lines arrive in landing order, so a watermark on ``landed_at`` lets the
-    state of finished days be dropped.
+    The state holds one row per file and day, so all of it is kept, and lines
+    count however late they arrive.
     """
-    c = classify_reading_lines(stream.withWatermark("landed_at", lateness), "narrow")
+    c = classify_reading_lines(stream, "narrow")
     kind = F.col("kind")
     counts = c.groupBy("file_name", F.window("landed_at", "1 day").alias("day")).agg(
         F.count(F.lit(1)).alias("n_lines"),
