@@ -99,11 +99,12 @@ def notices(words: list[str], wording: list[str], least: float) -> Iterator[tupl
     tried = set()
     for i, word in enumerate(words):
         if word in marks:
-            first = max(0, i - marks[word] - slack)
-            if first // slack in tried:
+            start = i - marks[word]
+            if start in tried:
                 continue
-            tried.add(first // slack)
-            part = words[first:first + len(wording) + 3 * slack]
+            tried.add(start)
+            first = max(0, start - slack)
+            part = words[first:start + len(wording) + slack]
             pairs = aligned(part, wording)
             if pairs and len(pairs) >= len(wording) - can_miss:
                 found.add((-len(pairs), first + pairs[0][0], first + pairs[-1][0]))
