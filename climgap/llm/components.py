@@ -29,7 +29,7 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
         before, turn = sums, turn + 1
         both = now.unionByName(now.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
         least = both.groupBy("hi").agg(F.least("hi", F.min("lo")).alias("m"))
-        wide = both.join(least, "hi").where("lo > hi").select(F.col("lo").alias("hi"), F.col("m").alias("lo")).distinct()
+        wide = now.join(least.withColumnRenamed("hi", "lo"), "lo").select("hi", F.col("m").alias("lo")).distinct()
         least = wide.groupBy("hi").agg(F.min("lo").alias("m"))
         small = wide.join(least, "hi")
         now = save_and_reload(spark, small.select("hi", F.col("m").alias("lo")).unionByName(
