@@ -10,8 +10,8 @@ pairs of signatures within the distance share a key.
 A key may be held by thousands of near copies. These are not paired with each other. First
 each set is compared with one centre among those that share its keys, which joins most of a
 group. Then groups that share a key but are not yet joined are gathered, and their sets are
-compared in blocks, which give a link for each set and group at most. Links are always
-confirmed on the full sets.
+compared in blocks, which give fewer links than they have sets. Links are always confirmed
+on the full sets.
 """
 
 from __future__ import annotations
@@ -170,7 +170,8 @@ def _open_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if fits.any():
                     met[at[fits]] = met[at[i]] = True
             if met.any():
-                linked = groups[met]
+                # The largest group is the same under most keys, so that most links are alike and few stay.
+                linked = groups[met][np.argsort(-sizes[met], kind="stable")]
                 yield np.full(len(linked) - 1, linked[0]), linked[1:]
 
     return _batches(find(), ["a", "b"])
@@ -182,8 +183,9 @@ def _may_match(bits: np.ndarray, joined: np.ndarray, n: np.ndarray, i: int) -> n
 
 
 def _links_between(table: pa.Table) -> pa.Table:
-    """Links between sets of different groups, confirmed on the full sets; one for each set and other group."""
+    """Links that join sets of different groups, confirmed on the full sets; groups once joined are not linked again."""
     ids, bits, joined, n = (table[c].to_numpy() for c in ("id", "bits", "joined", "n"))
+    joined = joined.copy()
     sets = table["set"].combine_chunks()
     _, codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)
     starts = np.cumsum(n) - n
@@ -199,6 +201,7 @@ def _links_between(table: pa.Table) -> pa.Table:
             linked = np.flatnonzero(fits & (100 * common >= 75 * (n + n[i] - common)))
             linked = linked[np.unique(joined[linked], return_index=True)[1]]
             out.append((np.full(len(linked), ids[i]), ids[linked]))
+            joined[np.isin(joined, joined[linked])] = joined[i]
     a, b = map(np.concatenate, zip(*out))
     return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
