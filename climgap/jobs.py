@@ -54,3 +54,11 @@ BATCH_JOBS: dict[str, Job] = {
     "station_state_classifier": models.station_state_classifier,
     "missing_day_gap_filling": models.missing_day_gap_filling,
 }
+
+# The four stages on plain text files; each takes the session and paths, the last of them its output folder.
+STAGE_COMMANDS: dict[str, Callable[..., object]] = {
+    "stage-join": stages.join_text_files,
+    "stage-means": stages.stage_means,
+    "stage-extremes": stages.stage_extremes,
+    "stage-sort": stages.stage_sort,
+}

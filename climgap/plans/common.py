@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climgap.session import path_exists
+from climgap.session import new_run_dir, path_exists
 from climgap.sources.readings import (
     MALFORMED_KINDS, classify_reading_lines, parse_reading_lines,
 )
@@ -41,7 +41,13 @@ def typed_readings(spark: SparkSession, folder: str, out: str, layout: str = "na
     back from the saved table, so jobs aggregate compact columns instead of
     parsing the text a second time for the quarantine.
     """
-    c = classify_reading_lines(reading_lines(spark, folder), layout)
+    return save_typed(spark, reading_lines(spark, folder), out, layout, keep)
+
+
+def save_typed(spark: SparkSession, lines: DataFrame, out: str, layout: str = "narrow",
+               keep: tuple[str, ...] = ()) -> DataFrame:
+    """:func:`typed_readings` for reading lines from any source."""
+    c = classify_reading_lines(lines, layout)
     bad = F.col("kind").isin(*MALFORMED_KINDS)
     # Lines holding the missing-value marker (full layout only) are kept apart for counting.
     part = F.when(bad, F.lit("malformed")).when(F.col("kind") == "missing", F.lit("missing")).otherwise(F.lit("data"))
@@ -81,6 +87,11 @@ def save_and_reload(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def saved(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """Save a table that a job reads more than once in a new work folder, so that the text is parsed once."""
+    return save_and_reload(spark, df, new_run_dir(spark, label))
+
+
 def write_ordered_text(lines: DataFrame, order: Sequence[str | Column], path: str, mode: str = "overwrite") -> None:
     """Write a ``value`` column as one text file, rows in ``order``.
 

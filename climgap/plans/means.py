@@ -15,7 +15,7 @@ from climgap.functions.calendar import month_name
 from climgap.operators.aggregate import extremes, weighted_sums, with_mean
 from climgap.operators.join import state_period_sums
 from climgap.operators.rank import position_within
-from climgap.plans.common import as_double, readings_for, stations_for, with_year_month
+from climgap.plans.common import as_double, readings_for, saved, stations_for, with_year_month
 from climgap.plans.ranking import monthly_means, pooled_means, state_extremes
 from climgap.plans.stages import joined_rows
 
@@ -128,7 +128,7 @@ def monthly_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 def year_over_year_change(spark: SparkSession, folder: str) -> DataFrame:
     """Each monthly mean against the same month of the previous year."""
-    m = _monthly(spark, folder).where(F.col("mean_temp").isNotNull())
+    m = saved(spark, _monthly(spark, folder).where(F.col("mean_temp").isNotNull()), "monthly_means")
     prev = m.select("state", (F.col("year") + 1).alias("year"), "month", F.col("mean_temp").alias("prev_mean"))
     j = m.join(prev, ["state", "year", "month"])
     return j.select(

@@ -14,7 +14,7 @@ from climgap.functions.calendar import days_in_year
 from climgap.functions.means import TEMP_TYPE
 from climgap.functions.ordering import delivery_key
 from climgap.functions.text import java_trim, parse_decimal, utc_date
-from climgap.plans.common import as_double, classified_for, readings_for, save_and_reload, stations_for
+from climgap.plans.common import as_double, classified_for, readings_for, save_and_reload, saved, stations_for
 from climgap.session import new_run_dir
 from climgap.sources.readings import MALFORMED_KINDS, MISSING_TEMP
 from climgap.sources.stations import parse_station_list
@@ -57,7 +57,8 @@ def join_fanout_by_station(spark: SparkSession, folder: str) -> DataFrame:
     """Joined rows each id produces (readings times kept station lines) and its share of the total."""
     r = readings_for(spark, folder).groupBy("station_id").agg(F.count(F.lit(1)).alias("n_readings"))
     s = stations_for(spark, folder).groupBy("station_id").agg(F.count(F.lit(1)).alias("n_station_rows"))
-    j = r.join(s, "station_id").withColumn("n_joined", F.col("n_readings") * F.col("n_station_rows"))
+    j = saved(spark, r.join(s, "station_id").withColumn(
+        "n_joined", F.col("n_readings") * F.col("n_station_rows")), "join_fanout")
     total = j.agg(F.sum("n_joined")).first()[0] or 0
     share = F.col("n_joined") / F.lit(total) if total else F.lit(None).cast("double")
     return j.select("station_id", "n_readings", "n_station_rows", "n_joined", share.alias("share"))

@@ -26,14 +26,17 @@ from climgap.operators.aggregate import extremes, weighted_sums, with_mean
 from climgap.operators.join import attach_stations, state_period_sums
 from climgap.operators.rank import global_position, position_checked
 from climgap.plans.common import (
-    as_double, readings_for, save_and_reload, stations_for, typed_readings, with_year_month, write_ordered_text,
+    as_double, readings_for, save_and_reload, save_typed, saved, stations_for, typed_readings, with_year_month,
+    write_ordered_text,
 )
 from climgap.plans.ranking import monthly_means, ranked_extremes, state_extremes
 from climgap.session import (
-    file_state, is_complete, list_children, new_run_dir, path_exists, write_marker,
+    file_state, is_complete, list_children, new_run_dir, path_exists, remove_own, write_marker,
 )
 from climgap.sources import stage_text as st
+from climgap.sources.stations import parse_station_list, select_stations
 from climgap.sources.tables import joined_lines
+from climgap.sources.text_files import reading_text, station_text
 
 JOINED_COLUMNS = ["obs_date", "temp", "n_obs", "state", "station_id"]
 
@@ -126,6 +129,21 @@ def stage_join(spark: SparkSession, folder: str, out: str, quarantine: str | Non
     write_text(st.joined_text(rows), out, "overwrite")
 
 
+def join_text_files(spark: SparkSession, stations: str, *paths: str) -> None:
+    """Stage 1 on plain text: a station list, one or more yearly files, and last the output folder.
+
+    Malformed reading lines are kept in a folder beside the output, whose name ends in ``-quarantine``.
+    """
+    *readings, out = paths
+    if not readings:
+        raise ValueError("give a station list, at least one yearly file and an output folder")
+    quarantine = f"{out.rstrip('/')}-quarantine"
+    typed = save_typed(spark, reading_text(spark, readings), quarantine)
+    kept = select_stations(parse_station_list(station_text(spark, stations)), "US")
+    write_text(st.joined_text(joined_rows(typed, kept)), out, "overwrite")
+    remove_own(spark, f"{quarantine}/typed/part=data")
+
+
 def stage_means(spark: SparkSession, joined_text_path: str, out: str, quarantine: str | None = None) -> None:
     """Stage 2: reload joined text, quarantine malformed lines, save monthly means as text."""
     rows = st.read_joined_text(read_text(spark, joined_text_path))
@@ -314,7 +332,7 @@ def on_time_daily_state_means(spark: SparkSession, folder: str, limit_days: int
                               out: str | None = None) -> DataFrame:
     """Daily state means over readings that landed within ``limit_days``; late joined rows saved aside."""
     out = out or new_run_dir(spark, "on_time_daily_state_means")
-    r = readings_for(spark, folder, keep=("landed_at",))
+    r = saved(spark, readings_for(spark, folder, keep=("landed_at",)), "readings")
     deadline = utc_midnight_micros(F.date_add("obs_date", 1 + limit_days))
     late = F.unix_micros("landed_at") >= deadline
     stations = stations_for(spark, folder)
