@@ -12,7 +12,7 @@ the texts' keys beside them. The number of buckets follows the total length of t
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from climgap.llm.words import sequence_hashes, word_hashes
+from climgap.llm.words import mixed, sequence_hashes, word_hashes
 from climgap.plans.common import save_and_reload
 from climgap.session import new_run_dir
 
@@ -80,12 +80,33 @@ def _joined(table: pa.Table, name: str, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(table[name].to_pylist()), kind)
 
 
-def _by_owner(owners: np.ndarray, values: np.ndarray) -> pa.Table:
-    """A row for each owner with its values packed."""
-    order = np.argsort(owners, kind="stable")
-    ids, starts = np.unique(owners[order], return_index=True)
-    return pa.table({"id": pa.array(ids, pa.int64()), "found": pa.array(
-        [v.tobytes() for v in np.split(values[order], starts[1:])] if len(ids) else [], pa.binary())})
+def _packed_by(groups: np.ndarray, **columns: np.ndarray) -> tuple[np.ndarray, dict[str, pa.Array]]:
+    """The different groups, and each column with the values of a group packed into one."""
+    order = np.argsort(groups, kind="stable")
+    found, starts = np.unique(groups[order], return_index=True)
+    return found, {name: pa.array([v.tobytes() for v in np.split(values[order], starts[1:])] if len(found) else [], pa.binary())
+                   for name, values in columns.items()}
+
+
+def _by_text(table: pa.Table) -> pa.Table:
+    """What all buckets have found for a share of the texts, a row for each text."""
+    ids, columns = _packed_by(_joined(table, "ids", np.int64), found=_joined(table, "found", np.uint32))
+    return pa.table({"id": pa.array(ids, pa.int64()), **columns})
+
+
+def _found_by_text(rows: DataFrame, find: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]], buckets: int) -> DataFrame:
+    """``id`` and ``found``: what ``find`` gives for each text over all buckets.
+
+    A bucket sends one row to each share of the texts, not one to each text, so that the rows
+    do not grow with the texts times the buckets.
+    """
+    def in_bucket(table: pa.Table) -> pa.Table:
+        ids, found = find(table)
+        shares, columns = _packed_by(mixed(ids.astype(np.uint64)) % np.uint64(buckets), ids=ids, found=found.astype(np.uint32))
+        return pa.table({"share": pa.array(shares.astype(np.int32)), **columns})
+
+    return rows.groupBy("bucket").applyInArrow(in_bucket, "share int, ids binary, found binary").groupBy(
+        "share").applyInArrow(_by_text, "id long, found binary")
 
 
 def _slices(batches: Iterable[pa.RecordBatch], rows: int = 4_000) -> Iterator[pa.RecordBatch]:
@@ -94,21 +115,21 @@ def _slices(batches: Iterable[pa.RecordBatch], rows: int = 4_000) -> Iterator[pa
             yield batch.slice(start, rows)
 
 
-def _hits(table: pa.Table) -> pa.Table:
-    """The runs of a bucket that equal a block elsewhere, by text."""
+def _hits(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of a bucket that equal a block elsewhere, with their texts."""
     runs = _joined(table, "hashes", np.uint32).astype(np.uint64)
     owners = np.repeat(_joined(table, "ids", np.int64), _joined(table, "sizes", np.uint32))
     is_block, runs = (runs & np.uint64(1)).astype(bool), runs & _RUN_BITS
     blocks, counts = np.unique(runs[is_block], return_counts=True)
     if not len(blocks):
-        return _by_owner(owners[:0], runs[:0])
+        return owners[:0], runs[:0]
     at = np.minimum(np.searchsorted(blocks, runs), len(blocks) - 1)
     hit = (blocks[at] == runs) & (~is_block | (counts[at] > 1))
-    return _by_owner(owners[hit], runs[hit])
+    return owners[hit], runs[hit]
 
 
-def _later(table: pa.Table) -> pa.Table:
-    """The starts of a bucket's passages that begin earlier elsewhere, by text."""
+def _later(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The starts of a bucket's passages that begin earlier elsewhere, with their texts."""
     hashes, starts = _joined(table, "hashes", np.uint64), _joined(table, "starts", np.uint32)
     owners = np.repeat(_joined(table, "ids", np.int64), _joined(table, "sizes", np.uint32))
     order = np.lexsort((starts, owners, hashes))
@@ -116,11 +137,11 @@ def _later(table: pa.Table) -> pa.Table:
     # A repeated row starts at the same place of the same key and does not remove itself.
     first = np.maximum.accumulate(np.where(np.append(False, same), 0, np.arange(len(order))))
     moved = (owners[order] != owners[order[first]]) | (starts[order] != starts[order[first]])
-    return _by_owner(owners[order[moved]], starts[order[moved]])
+    return owners[order[moved]], starts[order[moved]]
 
 
 def repeated_starts(texts: DataFrame, buckets: int) -> DataFrame:
-    """``id`` and ``starts``, packed places of the passages of a text (``id``, binary ``text``) that begin earlier elsewhere."""
+    """``id`` and ``found``, packed places of the passages of a text (``id``, binary ``text``) that begin earlier elsewhere."""
     def runs_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             runs = [_runs((t or b"").split()) for t in batch["text"].to_pylist()]
@@ -132,9 +153,9 @@ def repeated_starts(texts: DataFrame, buckets: int) -> DataFrame:
     def passages_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             places, hashes = [], []
-            for words, hits in zip(_words(batch["text"]), batch["hits"].to_pylist()):
+            for words, hits in zip(_words(batch["text"]), batch["found"].to_pylist()):
                 known = word_hashes(words)
-                hit = np.isin(sequence_hashes(known, BLOCK) & _RUN_BITS, np.frombuffer(b"".join(hits), np.uint64))
+                hit = np.isin((sequence_hashes(known, BLOCK) & _RUN_BITS).astype(np.uint32), np.frombuffer(hits, np.uint32))
                 near = np.convolve(hit, np.ones(PASSAGE - BLOCK + 1, int))[PASSAGE - BLOCK:][:max(0, len(known) - PASSAGE + 1)]
                 places.append(np.flatnonzero(near).astype(np.uint32))
                 hashes.append(sequence_hashes(known, PASSAGE)[places[-1]])
@@ -146,21 +167,19 @@ def repeated_starts(texts: DataFrame, buckets: int) -> DataFrame:
 
     texts = texts.where("id is not null and text is not null")
     runs = texts.mapInArrow(runs_of, "bucket int, ids binary, sizes binary, hashes binary")
-    hits = runs.groupBy("bucket").applyInArrow(_hits, "id long, found binary").groupBy("id").agg(
-        F.collect_list("found").alias("hits"))
+    hits = _found_by_text(runs, _hits, buckets)
     passages = texts.mapInArrow(_squeezed, "id long, text binary").join(hits, "id").mapInArrow(
         passages_of, "bucket int, ids binary, sizes binary, hashes binary, starts binary")
-    return passages.groupBy("bucket").applyInArrow(_later, "id long, found binary").groupBy("id").agg(
-        F.collect_list("found").alias("starts"))
+    return _found_by_text(passages, _later, buckets)
 
 
 def _keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in _slices(batches):
         out = []
-        for words, starts in zip(_words(batch["text"]), batch["starts"].to_pylist()):
+        for words, starts in zip(_words(batch["text"]), batch["found"].to_pylist()):
             if starts:
                 edges = np.zeros(len(words) + 1, int)
-                at = np.frombuffer(b"".join(starts), np.uint32)
+                at = np.frombuffer(starts, np.uint32)
                 at = at[at + PASSAGE <= len(words)]
                 np.add.at(edges, at, 1)
                 np.add.at(edges, at + PASSAGE, -1)
