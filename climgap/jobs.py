@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from climgap.plans import incremental, means, models, parsing, quality, ranking, stages, stations, summaries
+from climgap.plans import audits, incremental, means, models, parsing, quality, ranking, stages, stations, summaries
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -30,6 +30,9 @@ BATCH_JOBS: dict[str, Job] = {
     "deduplicated_state_gap_ranking": stages.deduplicated_state_gap_ranking,
     "station_gap_ranking": stages.station_gap_ranking,
     "on_time_daily_state_means": stages.on_time_daily_state_means,
+    "ranking_revision_history": audits.ranking_revision_history,
+    "station_influence_on_gap": audits.station_influence_on_gap,
+    "station_series_breaks": audits.station_series_breaks,
     "exactly_once_file_ingest": incremental.exactly_once_file_ingest,
     "incremental_monthly_means_merge": incremental.incremental_monthly_means_merge,
     "parse_station_list": parsing.parse_station_list,

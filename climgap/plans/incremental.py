@@ -22,14 +22,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climgap.functions.means import half_up_mean
+from climgap.functions.means import TEMP_TYPE, half_up_mean
 from climgap.operators.join import state_period_sums
-from climgap.plans.common import as_double, readings_for, stations_for, with_year_month
+from climgap.plans.common import as_double, readings_for, save_typed, stations_for, with_year_month
 from climgap.session import is_complete, list_children, new_run_dir, path_exists, write_marker
-from climgap.sources.readings import classify_reading_lines, malformed_reading_lines
 from climgap.sources.tables import reading_lines
 
-READING_TABLE_COLUMNS = ["line_id", "file_name", "station_id", "wban", "obs_date", "temp", "n_obs"]
+READING_TABLE_SCHEMA = ("line_id long, file_name string, station_id string, wban string, obs_date date, "
+                        f"temp {TEMP_TYPE}, n_obs int")
+READING_TABLE_COLUMNS = [field.split()[0] for field in READING_TABLE_SCHEMA.split(", ")]
 
 
 def _safe(name: str) -> str:
@@ -61,9 +62,7 @@ class FileIngest:
             return False
         one = lines.where(F.col("file_name") == file_name)
         data = f"{self.root}/data/{_safe(file_name)}-{uuid.uuid4().hex}"
-        classified = classify_reading_lines(one, "full")
-        classified.where(F.col("kind") == "data").select(*READING_TABLE_COLUMNS).write.parquet(f"{data}/rows")
-        malformed_reading_lines(one, "full").write.parquet(f"{data}/quarantine")
+        save_typed(self.spark, one, data, "full")
         write_marker(self.spark, f"{self._log()}/{_safe(file_name)}.done", f"{file_name}\t{data}")
         return True
 
@@ -73,10 +72,15 @@ class FileIngest:
         return [n for n in names if self.ingest(lines, n)]
 
     def table(self) -> DataFrame:
-        paths = sorted(f"{p}/rows" for p in self.ingested().values())
-        if not paths:
+        """The readings of all recorded files; each file's malformed lines stay beside its rows (``quarantined``)."""
+        folders = sorted(self.ingested().values())
+        if not folders:
             raise FileNotFoundError(f"nothing ingested under {self.root}")
-        return self.spark.read.parquet(*paths)
+        # A file without a single reading has no rows folder.
+        paths = [p for f in folders if path_exists(self.spark, p := f"{f}/typed/part=data")]
+        if not paths:
+            return self.spark.createDataFrame([], READING_TABLE_SCHEMA)
+        return self.spark.read.parquet(*paths).select(*READING_TABLE_COLUMNS)
 
 
 @dataclass

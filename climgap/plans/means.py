@@ -116,10 +116,11 @@ def state_rank_per_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """How far each year-month mean lies from the state's pooled mean of that calendar month."""
-    readings, stations = readings_for(spark, folder), stations_for(spark, folder)
-    m = monthly_means(readings, stations).where(F.col("mean_temp").isNotNull())
-    normal = pooled_means(readings, stations).withColumnRenamed("mean_temp", "normal")
-    j = m.join(normal, ["state", "month"])
+    sums = saved(spark, state_period_sums(with_year_month(readings_for(spark, folder)), stations_for(spark, folder),
+                                          ["year", "month"]), "monthly_sums")
+    pooled = sums.groupBy("state", "month").agg(F.sum("s").cast("decimal(38,0)").alias("s"), F.sum("w").alias("w"))
+    normal = with_mean(pooled, "normal").select("state", "month", "normal")
+    j = with_mean(sums).where(F.col("mean_temp").isNotNull()).join(normal, ["state", "month"])
     return j.select(
         "state", "year", "month", *as_double("mean_temp", "normal"),
         (F.col("mean_temp") - F.col("normal")).cast("double").alias("anomaly"),
