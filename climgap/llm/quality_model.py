@@ -3,7 +3,11 @@
 Each text has one score, the sum of the weights of its features, and ordered thresholds
 cut the scores into grades: the chance of a grade above ``k`` is the logistic function of
 the score less threshold ``k``. All grades thus share the same weights. Features are the
-different runs of four bytes, hashed, and how much the text repeats its words.
+runs of four bytes, hashed, with how often the text holds each, and how much it repeats its
+words.
+
+A few runs may tell a grade, such as the stem of an insult, among thousands that don't. So
+each run counts as much as its frequency differs between neighbouring grades beyond chance.
 """
 
 from __future__ import annotations
@@ -21,18 +25,24 @@ REPEAT_STEPS = 20
 N_FEATURES = (1 << HASH_BITS) + REPEAT_STEPS + 1
 # Labelled texts that the model is fitted on.
 TRAINING_ROWS = 5_000
+# Standard errors that the largest of so many differences reaches by chance.
+CHANCE_DIFFERENCE = 5
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def features(text: str | None) -> np.ndarray:
-    """The text's hashed features; the last one tells how varied its words are."""
+def features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The text's hashed features and their values; the last one tells how varied its words are.
+
+    The values of the runs are their counts, scaled so that their squares add up to 1.
+    """
     data = f" {text or ''} ".encode("utf-8", "replace")
     codes = np.frombuffer(data, np.uint8).astype(np.uint32)
     runs = (codes[:-3] << 24 | codes[1:-2] << 16 | codes[2:-1] << 8 | codes[3:]) if len(codes) > 3 else codes[:0]
-    hashed = np.unique(runs).astype(np.uint64) * _SPREAD >> np.uint64(64 - HASH_BITS)
+    hashed, counts = np.unique((runs.astype(np.uint64) * _SPREAD >> np.uint64(64 - HASH_BITS)).astype(np.uint32), return_counts=True)
     words = data.split()
     varied = (1 << HASH_BITS) + REPEAT_STEPS * len(set(words)) // max(1, len(words))
-    return np.append(np.unique(hashed), np.uint64(varied)).astype(np.int32)
+    values = counts / max(1.0, np.sqrt(np.sum(counts ** 2.0)))
+    return np.append(hashed, varied).astype(np.int32), np.append(values, 1).astype(np.float32)
 
 
 def _logistic(x: np.ndarray) -> np.ndarray:
@@ -46,19 +56,35 @@ class GradeModel:
 
     def above(self, text: str | None) -> np.ndarray:
         """The chance of a grade above 0, above 1, and so on."""
-        found = features(text)
-        score = self.weights[found[:-1]].sum() / np.sqrt(max(1, len(found) - 1)) + self.weights[found[-1]]
-        return _logistic(score - self.thresholds)
-
-
-def fit(texts: list[np.ndarray], grades: np.ndarray, rounds: int = 100, shrink: float = 1e-3) -> GradeModel:
+        found, values = features(text)
+        return _logistic(self.weights[found] @ values - self.thresholds)
+
+
+def _telling(at: np.ndarray, row: np.ndarray, value: np.ndarray, grades: np.ndarray) -> np.ndarray:
+    """How much each feature's mean differs between neighbouring grades beyond chance, in standard errors."""
+    most, levels = np.zeros(N_FEATURES), np.unique(grades)
+    for low, high in zip(levels, levels[1:]):
+        sums = [np.bincount(at, value * (grades == g)[row], N_FEATURES) for g in (low, high)]
+        squares = np.bincount(at, value ** 2 * np.isin(grades, (low, high))[row], N_FEATURES)
+        n = [np.sum(grades == g) for g in (low, high)]
+        spread = np.maximum(squares / sum(n) - (sum(sums) / sum(n)) ** 2, 0)
+        error = np.sqrt(spread * (1 / n[0] + 1 / n[1]) + 1e-12)
+        most = np.maximum(most, np.abs(sums[0] / n[0] - sums[1] / n[1]) / error)
+    runs = most[:1 << HASH_BITS]
+    # Few texts can't show large differences, so the clearest ones count there.
+    out = np.maximum(most - min(CHANCE_DIFFERENCE, runs.max() / 2), 0)
+    out[1 << HASH_BITS:] = 1
+    return out.astype(np.float32)
+
+
+def fit(texts: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, rounds: int = 100, shrink: float = 1e-3) -> GradeModel:
     """Maximum likelihood by gradient steps whose size adapts to each weight."""
     n, top = len(texts), int(grades.max())
-    sizes = np.array([len(t) - 1 for t in texts])
-    at = np.concatenate(texts)
-    row = np.repeat(np.arange(n, dtype=np.int32), sizes + 1)
-    value = np.repeat(1 / np.sqrt(np.maximum(1, sizes)), sizes + 1).astype(np.float32)
-    value[np.cumsum(sizes + 1) - 1] = 1
+    at, value = map(np.concatenate, zip(*texts))
+    row = np.repeat(np.arange(n, dtype=np.int32), [len(found) for found, _ in texts])
+    telling = _telling(at, row, value, grades)
+    used = telling[at] > 0
+    at, row, value = at[used], row[used], value[used] * telling[at[used]]
     weights = np.zeros(N_FEATURES, np.float32)
     shares = np.array([(np.sum(grades > k) + 0.5) / (n + 1) for k in range(top)])
     thresholds = np.log((1 - shares) / shares)
@@ -76,7 +102,7 @@ def fit(texts: list[np.ndarray], grades: np.ndarray, rounds: int = 100, shrink:
         seen_t += slope_t ** 2
         weights += 0.5 * slope / np.sqrt(seen_w)
         thresholds = np.sort(thresholds + 0.3 * slope_t / np.sqrt(seen_t))
-    return GradeModel(weights.astype(np.float32), thresholds)
+    return GradeModel((weights * telling).astype(np.float32), thresholds)
 
 
 def grade_model(docs: DataFrame, ratings: DataFrame, rows: int = TRAINING_ROWS, key: str = "doc_id",
@@ -92,13 +118,15 @@ def grade_model(docs: DataFrame, ratings: DataFrame, rows: int = TRAINING_ROWS,
 
     def extract(frames: Iterable[pd.DataFrame]):
         for frame in frames:
-            yield pd.DataFrame({"grade": frame["_grade"], "found": [features(t).tobytes() for t in frame["_text"]]})
+            found = [features(t) for t in frame["_text"]]
+            yield pd.DataFrame({"grade": frame["_grade"], "found": [f.tobytes() for f, _ in found],
+                                "value": [v.tobytes() for _, v in found]})
 
-    found = rated.select("_grade", "_text").mapInPandas(extract, "grade int, found binary").limit(rows).collect()
+    found = rated.select("_grade", "_text").mapInPandas(extract, "grade int, found binary, value binary").limit(rows).collect()
     if not found:
         return None
-    found.sort(key=lambda r: (r["grade"], bytes(r["found"])))  # the sum of the slopes shall not depend on task order
-    return fit([np.frombuffer(r["found"], np.int32) for r in found], np.array([r["grade"] for r in found]))
+    found.sort(key=lambda r: (r["grade"], bytes(r["found"]), bytes(r["value"])))  # the sum of the slopes shall not depend on task order
+    return fit([(np.frombuffer(r["found"], np.int32), np.frombuffer(r["value"], np.float32)) for r in found], np.array([r["grade"] for r in found]))
 
 
 def grade_of(text: str | Column, model: GradeModel | None) -> Column:
