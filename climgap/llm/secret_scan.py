@@ -4,6 +4,7 @@ A string of 20 characters or more with letters and digits is tested against the
 that it seems to be written in. Random keys use all characters evenly, switch between its
 halves at random, and no character hints at the next: a chi-squared, a runs and a serial
 correlation test check this. Strings that fail are ordinary names, paths or codes.
+A key may stand behind a name or in a path, so the parts of a string are tested as well.
 
 Among many random keys some fail by chance. The share of random strings among those that
 are set aside as ordinary is held to a false discovery rate, for each alphabet and range
@@ -22,7 +23,11 @@ from climgap.session import new_run_dir
 ASSIGN = r"""((?i)password|passwd|secret|token|api_?key)(?-i)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+CANDIDATE = r"[A-Za-z0-9+/_-]{20,}=*"
+# Each encoding uses some of the separators in its keys; the others end a part.
+PARTS = (r"[A-Za-z0-9+/]{20,}=*", r"[A-Za-z0-9_-]{20,}=*", r"[A-Za-z0-9]{20,}=*")
+# Words in one case before a key in the same part.
+_LEADING_WORDS = r"^(?:(?:[a-z]{3,}+|[A-Z]{3,}+)?+[+/_-])*+"
 # Kinds in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "random")
 
@@ -87,9 +92,24 @@ def randomness(token: Column, alphabet: Column) -> Column:
     return F.least(F.lit(1.0), 3 * F.least(F.when(uneven > 0, _tail(uneven)).otherwise(1.0), _tail(serial), _tail(runs)))
 
 
+def with_parts(whole: Column) -> Column:
+    """A string and its parts of 20 characters or more, without the words that lead to them."""
+    def place(part: Column) -> Column:
+        rest = F.regexp_replace(part["text"], _LEADING_WORDS, "")
+        end = whole["start"] + part["end"]
+        return F.struct((end - F.length(rest)).alias("start"), end.alias("end"), rest.alias("text"))
+
+    parts = F.transform(F.concat(*[matches(whole["text"], p) for p in PARTS]), place)
+    return F.when(whole["text"].rlike("[+/_-]"), F.array_distinct(F.concat(F.array(whole), parts))).otherwise(F.array(whole))
+
+
 def candidates(text: Column) -> Column:
     """Strings that may be keys: place, family (alphabet and length) and ``score``, -10 log10 of the p-value."""
-    found = F.filter(matches(text, CANDIDATE), lambda m: m["text"].rlike("[0-9]") & m["text"].rlike("[A-Za-z]"))
+    def mixed(m: Column) -> Column:
+        return m["text"].rlike("[0-9]") & m["text"].rlike("[A-Za-z]")
+
+    found = F.filter(F.flatten(F.transform(F.filter(matches(text, CANDIDATE), mixed), with_parts)),
+                     lambda m: mixed(m) & m["text"].rlike("^[^=]{20}"))
 
     def test(m: Column) -> Column:
         token = F.regexp_replace(m["text"], "=+$", "")
@@ -136,7 +156,7 @@ def secret_spans(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE, key: str =
     """``key`` and ``spans`` of every text: ``start, kind, end`` in order of start, then kind.
 
     ``kind`` is the position in ``KINDS``. Random strings that touch a span of a known form
-    are not listed again. Null and empty texts have no spans; repeated rows are each scanned.
+    or lie within another random string are not listed again. Null and empty texts have no spans; repeated rows are each scanned.
     """
     t = F.coalesce(F.col(text), F.lit(""))
     spans = F.concat(*[of_kind(found, k) for k, found in enumerate(
@@ -148,8 +168,11 @@ def secret_spans(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE, key: str =
     limit = F.create_map(*[x for k, v in limits.items() for x in (F.lit(k), F.lit(v))]) if limits else None
     random = F.filter("_candidates", lambda c: (c["score"] < limit[c["family"]]) & ~F.exists(
         "_known", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))) if limits else F.array()
+    saved = saved.withColumn("_random", random)
+    outer = F.filter("_random", lambda c: ~F.exists("_random", lambda o: (o["start"] <= c["start"]) & (
+        c["end"] <= o["end"]) & (o["end"] - o["start"] > c["end"] - c["start"])))
     return saved.select(F.col("_key").alias(key), F.sort_array(
-        F.concat("_known", of_kind(random, 3)) if limits else F.col("_known")).alias("spans"))
+        F.concat("_known", of_kind(outer, 3)) if limits else F.col("_known")).alias("spans"))
 
 
 def spans_text(spans: Column) -> Column:
