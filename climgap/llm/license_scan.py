@@ -3,7 +3,8 @@
 Words that occur once in both the text and the wording are anchors. The longest run of
 anchors in the same order is kept, and the gaps between them are aligned in the same way.
 The share of the wording's words that this aligns is the coverage, so a notice is found
-with words changed, added or missing.
+with words changed, added or missing. Only the words that name the license and its version
+must all be there, since licenses often differ by nothing else.
 """
 
 from __future__ import annotations
@@ -41,6 +42,30 @@ WORDINGS = {
     "all rights reserved": "All rights reserved",
 }
 
+# Words of the wordings that tell the license: each phrase must be found whole, with no other word in it.
+NAMES = {
+    "MIT notice": ("MIT",), "Apache-2.0 notice": ("Apache", "2.0"), "GPL-3.0 notice": ("GNU General Public License", "3"),
+    "GPL": ("GNU General Public License",), "CC BY-NC 4.0": ("CC BY-NC 4.0",), "CC BY-SA 4.0": ("CC BY-SA 4.0",),
+    "CC BY 4.0": ("Creative Commons Attribution 4.0",),
+}
+# Words that may stand between a name and its version.
+_BEFORE_VERSION = {"version", "v"}
+
+
+def words_of(text: str) -> list[str]:
+    """Runs of letters and digits in lower case; version 3.0 is the same as 3."""
+    return [w[:-2] if w.endswith(".0") else w for w in _WORD.findall(text.lower())]
+
+
+def named(wording: list[str], phrases: Iterable[str]) -> list[range]:
+    """Where a wording holds the phrases."""
+    out = []
+    for phrase in map(words_of, phrases):
+        at = next((i for i in range(len(wording)) if wording[i:i + len(phrase)] == phrase), None)
+        if at is not None:
+            out.append(range(at, at + len(phrase)))
+    return out
+
 
 def aligned(a: list[str], b: list[str]) -> list[tuple[int, int]]:
     """Pairs of positions with equal words, rising in both lists, found by patience alignment."""
@@ -81,8 +106,20 @@ def rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out[::-1]
 
 
-def notices(words: list[str], wording: list[str], least: float) -> Iterator[tuple[float, int, int]]:
-    """Coverage, first and last word of each place where at least ``least`` of the wording is found.
+def name_words(words: list[str], pairs: list[tuple[int, int]], names: list[range]) -> frozenset[int] | None:
+    """Positions of the words that tell the license, all aligned ones without ``names``; None if a name is not whole."""
+    at = {j: i for i, j in pairs}
+    for name in names:
+        if any(j not in at for j in name):
+            return None
+        if any(w not in _BEFORE_VERSION for j in name[1:] for w in words[at[j - 1] + 1:at[j]]):
+            return None
+    return frozenset(at[j] for name in names for j in name) or frozenset(at.values())
+
+
+def notices(words: list[str], wording: list[str], least: float,
+            names: list[range]) -> Iterator[tuple[float, int, int, frozenset[int]]]:
+    """Coverage, first, last and telling words of each place where at least ``least`` of the wording is found.
 
     The wording's rarest words in this text show where to look: if ``least`` of its different
     words must be there, one of the few rarest must be too. Of overlapping places the best stays.
@@ -105,34 +142,50 @@ def notices(words: list[str], wording: list[str], least: float) -> Iterator[tupl
             tried.add(start)
             first = max(0, start - slack)
             part = words[first:start + len(wording) + slack]
-            pairs = aligned(part, wording)
+            pairs = [(first + i, j) for i, j in aligned(part, wording)]
             if pairs and len(pairs) >= len(wording) - can_miss:
-                found.add((-len(pairs), first + pairs[0][0], first + pairs[-1][0]))
+                telling = name_words(words, pairs, names)
+                if telling is not None:
+                    found.add((-len(pairs), pairs[0][0], pairs[-1][0], telling))
     taken: list[tuple[int, int]] = []
-    for n, first, last in sorted(found):
+    for n, first, last, telling in sorted(found, key=lambda f: (*f[:3], sorted(f[3]))):
         if all(last < f or first > z for f, z in taken):
             taken.append((first, last))
-            yield -n / len(wording), first, last
+            yield -n / len(wording), first, last, telling
+
+
+def best_of(found: list[tuple[str, float, int, int, frozenset[int]]]) -> list[tuple[str, float, int, int]]:
+    """Of notices that are told by the same words, the one with the best coverage, then the longest."""
+    taken: set[int] = set()
+    out = []
+    for *notice, telling in sorted(found, key=lambda f: (-f[1], f[2] - f[3], f[0], f[2])):
+        if taken.isdisjoint(telling):
+            taken |= telling
+            out.append(tuple(notice))
+    return out
 
 
 def license_notices(docs: DataFrame, wordings: Mapping[str, str] = WORDINGS, least: float = 0.8,
-                    key: str = "doc_id", text: str = "text") -> DataFrame:
+                    key: str = "doc_id", text: str = "text", names: Mapping[str, Iterable[str]] = NAMES) -> DataFrame:
     """A row for each notice: ``key, license, coverage, first_word, last_word`` (positions from 0).
 
     Words are runs of letters and digits, compared in lower case. Texts that are null, empty
     or without a notice give no row; repeated rows give theirs again.
     """
-    known = {name: _WORD.findall(w.lower()) for name, w in wordings.items()}
+    known = {name: words_of(w) for name, w in wordings.items()}
+    telling = {name: named(w, names.get(name, ())) for name, w in known.items()}
 
     def scan(frames: Iterable[pd.DataFrame]):
         for frame in frames:
             out = []
             for k, value in zip(frame["key"], frame["text"]):
-                words = _WORD.findall(value.lower()) if isinstance(value, str) else []
+                words = words_of(value) if isinstance(value, str) else []
                 there = set(words)
+                found = []
                 for name, wording in known.items():
                     if len(set(wording) - there) <= (1 - least) * len(wording) + 1e-9:
-                        out += [(k, name, *place) for place in notices(words, wording, least)]
+                        found += [(name, *place) for place in notices(words, wording, least, telling[name])]
+                out += [(k, *notice) for notice in best_of(found)]
             if out:
                 yield pd.DataFrame(out, columns=["key", "license", "coverage", "first_word", "last_word"])
 
