@@ -35,7 +35,7 @@ SYMBOLS, CHUNKS, CHUNK_ERRORS = 64, 16, 1
 FARTHEST = CHUNKS * (CHUNK_ERRORS + 1) - 1
 # One bit of each symbol is compared before the sets are; similar sets differ in more with a chance of one in 100,000.
 FARTHEST_BITS = 22
-# Sets with one key that are compared with each other in one task.
+# About how many sets are compared with each other in one task: two blocks of half as many.
 BLOCK = 2_048
 
 _FACTORS = mixed(np.arange(1, SYMBOLS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -92,10 +92,7 @@ def _spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _groups(batches: Iterable[pa.RecordBatch], names: list[str], by: int = 1) -> Iterator[list[np.ndarray]]:
-    """The columns of each run of rows with equal first ``by`` columns and two rows or more.
-
-    A run that is longer than ``BLOCK`` comes in parts; each begins with the last row of the one before.
-    """
+    """The columns of each run of rows with equal first ``by`` columns and two rows or more."""
     held = [np.empty(0, np.int64)] * len(names)
     for batch in (*batches, None):
         if batch is not None:
@@ -106,8 +103,7 @@ def _groups(batches: Iterable[pa.RecordBatch], names: list[str], by: int = 1) ->
         change = np.flatnonzero(np.any([h[1:] != h[:-1] for h in held[:by]], axis=0)) + 1
         edges = np.concatenate([[0], change, [n]] if batch is None else [[0], change])
         for i in np.flatnonzero(np.diff(edges) > 1):
-            for start in range(edges[i], edges[i + 1] - 1, BLOCK - 1):
-                yield [h[start:min(start + BLOCK, edges[i + 1])] for h in held]
+            yield [h[edges[i]:edges[i + 1]] for h in held]
         held = [h[edges[-1]:] for h in held]
 
 
@@ -153,7 +149,10 @@ def _centres(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             to[~other], far[~other] = ids[near], far[near]
             reach = far <= FARTHEST_BITS
             for i in np.flatnonzero(~reach):  # not near the centre, but perhaps near another
-                reach[i] = ((_apart(bits, bits[i]) <= FARTHEST_BITS) & (ids != ids[i])).any()
+                if not reach[i]:
+                    near = (_apart(bits, bits[i]) <= FARTHEST_BITS) & (ids != ids[i])
+                    reach |= near
+                    reach[i] = near.any()
             yield ids[reach], to[reach], far[reach]
 
     return _batches(find(), ["id", "to", "far"])
