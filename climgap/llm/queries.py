@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,9 @@ from climgap.llm.quality_rules import judged
 from climgap.llm.repeated_passages import without_repeats
 from climgap.llm.secret_scan import secret_report
 from climgap.llm.sharding import shard_documents
+from climgap.llm.source_divergence import divergence
 from climgap.llm.url_rules import PatternRule, SiteRule, url_verdicts
+from climgap.llm.word_pieces import with_pieces
 
 N_SHARDS = 8
 URL_RULES = (
@@ -91,3 +95,20 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics of every document and whether it passes all quality rules."""
     return judged(table(spark, folder, "documents"))
+
+
+def document_pieces(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """Number and checksum of every document's word pieces, and a checksum of the text that they give back.
+
+    The model is by default the merged vocabulary in the folder that ``TOKENIZER_DIR`` names.
+    """
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return with_pieces(table(spark, folder, "documents"), model_file).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"), "as_library")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that mark each source."""
+    return divergence(table(spark, folder, "documents"))
