@@ -118,7 +118,7 @@ def test_manifest_equals_recomputation(spark, n):
     got = found.select("doc_id", "leaf", "subroot", "root", merkle.proof_hash("proof")).collect()
     assert sorted((-1 if r[0] is None else r[0], *r[1:]) for r in got) == plain_manifest(rows)
     assert found.where(merkle.fold("leaf", "proof") != found.root).count() == 0
-    assert found.where(merkle.fold(merkle.leaf_of(["text"]), "proof") == found.root).count() == 0
+    assert found.where(merkle.fold(merkle.hash_of("leaf"), "proof") == found.root).count() == 0
 
 
 def test_binary_manifest_and_empty_table(spark, docs, rows):
