@@ -6,8 +6,8 @@ the merged symbol forms new pairs with its neighbours. Characters that are no pi
 as bytes. Hardly any vocabulary has pieces that reach from one word into the next. No merge then
 does either, so each different word is worked out once and remembered.
 
-The sentencepiece library encodes and decodes every text too, a slice of an Arrow batch at a
-time, and each row says whether both agree.
+The sentencepiece library checks the results: for each slice of an Arrow batch it encodes the
+words that were new there, and it decodes all ids. Each row says whether both agree.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ PARTS = tuple(re.compile(pattern, re.DOTALL) for pattern in (
     f"{SPACE}*[^{SPACE}]+|{SPACE}+",  # before spaces
     ".+"))
 # Longer words are rare and not remembered; the memory is emptied when it holds this many words.
-LONGEST_KNOWN, MOST_KNOWN = 40, 500_000
+LONGEST_KNOWN, MOST_KNOWN = 40, 1_000_000
 # Characters of text that are encoded at a time, in whole texts.
 SLICE_CHARS = 2_000_000
 
@@ -53,6 +53,12 @@ class MergeVocabulary(dict):
         self.byte_ids = [i for i in ids if self.library.is_byte(i)]
         if len(self.byte_ids) != 256 or any(map(self.library.is_unused, ids)):
             raise ValueError("the vocabulary must have a piece for every byte and no unused pieces")
+        # A character of no piece can't merge with a word behind it, so the library can encode words that start within a text.
+        used = set("".join(self.ids))
+        self.mark = next(c for c in map(chr, range(10, 0x10000)) if c not in used and self.library.normalize(c).endswith(c))
+        self.marked = len(self.library.encode(self.mark))
+        self.new: dict[str, tuple[int, ...]] = {}
+        self.differing: set[str] = set()
         self.parts = next(p for p in PARTS if all(p.fullmatch(piece) and p.findall(piece) == [piece] for piece in self.ids))
         self.bytes_of = [b""] * len(ids)
         for piece, i in self.ids.items():
@@ -66,9 +72,14 @@ class MergeVocabulary(dict):
         self.adds_space = self.library.normalize("a").startswith(SPACE)
         self.other_spaces = {self.byte_ids[32], *unknown}
 
-    def __missing__(self, word: str) -> list[int]:
-        ids = [i for piece in self.merged(word) for i in (
-            (self.ids[piece],) if piece in self.ids else map(self.byte_ids.__getitem__, piece.encode()))]
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        pieces = self.merged(word)
+        try:
+            ids = tuple(map(self.ids.__getitem__, pieces))
+        except KeyError:
+            ids = tuple(i for piece in pieces for i in (
+                (self.ids[piece],) if piece in self.ids else map(self.byte_ids.__getitem__, piece.encode())))
+        self.new[word] = ids
         if len(word) <= LONGEST_KNOWN:
             if len(self) >= MOST_KNOWN:
                 self.clear()
@@ -97,9 +108,20 @@ class MergeVocabulary(dict):
                 heappush(agenda, (-scores[longer], previous, left, longer))
         return [s for s in symbols if s]
 
+    def words(self, text: str) -> list[str]:
+        return self.parts.findall(self.library.normalize(text))
+
     def encode(self, text: str) -> list[int]:
-        normal = self.library.normalize(text)
-        return list(chain.from_iterable(map(self.__getitem__, self.parts.findall(normal))))
+        return list(chain.from_iterable(map(self.__getitem__, self.words(text))))
+
+    def check(self) -> None:
+        """Let the library encode all words since the last check, and note those that it encodes otherwise."""
+        theirs = self.library.encode([self.mark + word for word in self.new], num_threads=1)
+        self.differing.update(w for (w, ids), other in zip(self.new.items(), theirs) if list(ids) != other[self.marked:])
+        self.new.clear()
+
+    def agrees(self, text: str) -> bool:
+        return not self.differing or self.differing.isdisjoint(self.words(text))
 
     def decode(self, ids: list[int]) -> str:
         data = b"".join(map(self.bytes_of.__getitem__, ids))
@@ -131,7 +153,7 @@ def with_pieces(docs: DataFrame, model_file: str, key: str = "doc_id", text: str
 
     ``ids`` are the pieces of the text, without marks for its begin and end; ``decoded`` is the text
     that they give back, and ``as_library`` tells whether the sentencepiece library gives the same ids
-    and text. Null texts count as empty and have no ids. Repeated rows are each encoded; other columns
+    for each word and the same text. Null texts count as empty and have no ids. Repeated rows are each encoded; other columns
     are not read. Bytes that are not UTF-8 count as one replacement character each. The model file is
     read where this function is called and its content, well under a megabyte or two, goes with the tasks.
     """
@@ -140,15 +162,15 @@ def with_pieces(docs: DataFrame, model_file: str, key: str = "doc_id", text: str
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = vocabulary_of(model)
-        library = vocabulary.library
         for batch in batches:
             texts = [(t or b"").decode("utf-8", "each byte") for t in batch["text"].to_pylist()]
             for start, stop in _slices(texts):
                 part = texts[start:stop]
                 ids = list(map(vocabulary.encode, part))
                 decoded = list(map(vocabulary.decode, ids))
-                theirs = library.encode(part, num_threads=1)
-                same = [a == b and c == d for a, b, c, d in zip(ids, theirs, decoded, library.decode(theirs, num_threads=1))]
+                vocabulary.check()
+                same = [vocabulary.agrees(t) and own == other for t, own, other in zip(
+                    part, decoded, vocabulary.library.decode(ids, num_threads=1))]
                 edges = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 flat = np.fromiter(chain.from_iterable(ids), np.int32, edges[-1])
                 yield pa.record_batch({

@@ -141,6 +141,12 @@ def test_pieces_equal_the_library(vocabulary):
     ids = vocabulary.library.encode(texts)
     assert list(map(vocabulary.encode, texts)) == ids
     assert list(map(vocabulary.decode, ids)) == vocabulary.library.decode(ids)
+    vocabulary.check()
+    assert not vocabulary.new and not vocabulary.differing
+    vocabulary.new["▁wrong"] = (5, 6)
+    vocabulary.check()
+    assert not vocabulary.agrees("a wrong") and vocabulary.agrees("a right")
+    vocabulary.differing.clear()
     broken = [[rng.randrange(3, 400) for _ in range(rng.randrange(9))] for _ in range(2_000)]
     assert list(map(vocabulary.decode, broken)) == vocabulary.library.decode(broken)
 
