@@ -16,6 +16,8 @@ Two strategies are offered:
   the station side only after counting it, and otherwise splits off the
   readings of hot ids, joins them against a broadcast of just those ids'
   listings, and sort-merge joins the rest.
+
+:func:`attach_periods` joins rows to the periods that hold their date.
 """
 
 from __future__ import annotations
@@ -96,3 +98,25 @@ def attach_stations(readings: DataFrame, stations: DataFrame, on: str = "station
     hot_part = readings.where(is_hot).join(F.broadcast(hot_stations), on)
     rest = readings.where(~is_hot).join(stations.where(~is_hot), on)
     return hot_part.unionByName(rest)
+
+
+def attach_periods(rows: DataFrame, periods: DataFrame, on: str, date: str, begin: str = "begin", end: str = "end",
+                   **limits: float) -> DataFrame:
+    """Inner join on ``on`` of rows to the periods that hold their ``date``, first and last day included.
+
+    A null ``begin`` or ``end`` leaves that side open, and a period that ends before it begins holds no day.
+    Periods are dealt to the calendar years that they touch, and rows meet those of their own year only: a
+    key with many periods is not compared with all of them, and a hot key is spread over its years.
+    ``limits`` are those of :func:`attach_stations`. Read ``rows`` from a saved table: their dates are looked
+    at first, so that open sides end with the data.
+    """
+    first, last = rows.agg(F.min(F.year(date)), F.max(F.year(date))).first()
+    if first is None:
+        first, last = 1, 0
+    years = [F.greatest(F.coalesce(F.year(begin), F.lit(first)), F.lit(first)),
+             F.least(F.coalesce(F.year(end), F.lit(last)), F.lit(last))]
+    dealt = periods.withColumn("_year", F.explode(F.when(years[0] <= years[1], F.sequence(*years)))).withColumn(
+        "_at", F.concat_ws(" ", "_year", on)).drop("_year", on)
+    met = attach_stations(rows.withColumn("_at", F.concat_ws(" ", F.year(date), on)), dealt, "_at", **limits)
+    inside = F.coalesce(F.col(begin) <= F.col(date), F.lit(True)) & F.coalesce(F.col(date) <= F.col(end), F.lit(True))
+    return met.where(inside).drop("_at")

@@ -266,3 +266,20 @@ def station_quality_scorecard(spark: SparkSession, folder: str, late_days: int =
         F.coalesce("n_corrected_days", F.lit(0).cast("bigint")).alias("n_corrected_days"),
         (1 - F.col("n_flagged") / F.col("n_lines")).alias("clean_share"),
     )
+
+
+def station_outages(spark: SparkSession, folder: str, least_days: int = 7) -> DataFrame:
+    """Every stretch of ``least_days`` days or more without a line of a station, after a day with one.
+
+    The days of all files count together. A stretch that lasts to the latest day of the data has no
+    ``next_day``. Lines are first brought down to the days of each station, so a busy id is no larger
+    than any other.
+    """
+    days = saved(spark, readings_for(spark, folder).select("station_id", "obs_date").distinct(), "reported_days")
+    latest = days.agg(F.max("obs_date").alias("latest"))
+    following = days.withColumn("next_day", F.lead("obs_date").over(Window.partitionBy("station_id").orderBy("obs_date")))
+    # A row that is still silent counts to the day after the latest one.
+    until = F.coalesce("next_day", F.date_add("latest", 1))
+    return following.crossJoin(F.broadcast(latest)).select(
+        "station_id", F.col("obs_date").alias("last_day"), "next_day",
+        (F.date_diff(until, "obs_date") - 1).alias("n_days")).where(F.col("n_days") >= least_days)

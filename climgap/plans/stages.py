@@ -7,9 +7,9 @@ and saves them as one file ordered by gap. Each stage reads only the saved
 text of the one before, so a run can resume from any completed stage.
 
 A stage counts as complete when Spark committed its folder (the ``_SUCCESS``
-marker). Stages 1, 2 and 4 replace old output; stage 3 never overwrites a
-folder, so a rerun after a partial stage 3 writes a fresh sibling folder and
-later stages read the completed one.
+marker) after the stage before it. Stages 1, 2 and 4 replace old output; stage 3 never overwrites a
+complete folder. What a stopped run left of stage 3 is discarded and written
+again when that run is resumed.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from climgap.plans.common import (
 )
 from climgap.plans.ranking import monthly_means, ranked_extremes, state_extremes
 from climgap.session import (
-    file_state, is_complete, list_children, new_run_dir, path_exists, remove_own, write_marker,
+    changed_at, file_state, is_complete, list_children, new_run_dir, path_exists, remove_own, write_marker,
 )
 from climgap.sources import stage_text as st
 from climgap.sources.stations import parse_station_list, select_stations
@@ -88,14 +88,16 @@ class StageRun:
     def folder(self, stage: str) -> str:
         return f"{self.root}/{stage}"
 
-    def completed(self, stage: str) -> str | None:
-        """The committed output folder of ``stage``, if any (a fresh retry folder counts too)."""
+    def outputs(self, stage: str) -> list[str]:
+        """All folders of a stage, the latest one last."""
         names = [n for n in list_children(self.spark, self.root) if n == stage or n.startswith(f"{stage}-retry-")]
-        for name in sorted(names, reverse=True):
-            path = f"{self.root}/{name}"
-            if is_complete(self.spark, path):
-                return path
-        return None
+        return [f"{self.root}/{n}" for n in sorted(names)]
+
+    def completed(self, stage: str, before: str) -> str | None:
+        """The output of ``stage``, if it was committed after the file ``before`` that it depends on."""
+        path = (self.outputs(stage) or [self.folder(stage)])[-1]
+        done, since = changed_at(self.spark, f"{path}/_SUCCESS"), changed_at(self.spark, before)
+        return path if done is not None and since is not None and done >= since else None
 
     def record_input(self, folder: str) -> None:
         """Note which files of ``folder`` this run reads."""
@@ -108,14 +110,12 @@ class StageRun:
         noted = "\n".join(r.value for r in self.spark.read.text(f"{self.root}/input").collect())
         return noted == file_state(self.spark, folder, ("station_lines", "reading_lines"))
 
-    def fresh_folder(self, stage: str) -> str:
-        """A folder for ``stage`` that does not exist yet, leaving partial output untouched."""
-        path = self.folder(stage)
-        n = 1
-        while path_exists(self.spark, path):
-            path = f"{self.root}/{stage}-retry-{n:04d}"
-            n += 1
-        return path
+    def fresh_folder(self, stage: str, redo: bool = False) -> str:
+        """A new folder for ``stage``, or with ``redo`` the latest one if it was left incomplete."""
+        found = self.outputs(stage)
+        if found and redo and not is_complete(self.spark, found[-1]):
+            return found[-1]
+        return f"{self.root}/{stage}-retry-{len(found):04d}" if found else self.folder(stage)
 
 
 def stage_join(spark: SparkSession, folder: str, out: str, quarantine: str | None = None) -> None:
@@ -145,17 +145,30 @@ def join_text_files(spark: SparkSession, stations: str, *paths: str) -> None:
 
 
 def stage_means(spark: SparkSession, joined_text_path: str, out: str, quarantine: str | None = None) -> None:
-    """Stage 2: reload joined text, quarantine malformed lines, save monthly means as text."""
+    """Stage 2: reload joined text, save monthly means as text; with ``quarantine``, keep malformed lines there.
+
+    The text is then parsed once into both kinds of rows, and the well-formed ones, which this call saved
+    itself, are removed after use.
+    """
     rows = st.read_joined_text(read_text(spark, joined_text_path))
+    good = F.col("obs_date").isNotNull()
     if quarantine:
-        rows.where("obs_date is null").select(F.col("value").alias("line")).write.mode("overwrite").parquet(quarantine)
-    write_text(st.means_text(means_from_saved_join(rows.where("obs_date is not null"))), out, "overwrite")
+        rows.select(*JOINED_COLUMNS, F.when(~good, F.col("value")).alias("line"), good.alias("good")).write.mode(
+            "overwrite").partitionBy("good").parquet(quarantine)
+        if path_exists(spark, f"{quarantine}/good=true"):
+            rows = spark.read.parquet(f"{quarantine}/good=true")
+    write_text(st.means_text(means_from_saved_join(rows.where(good))), out, "overwrite")
+    if quarantine:
+        remove_own(spark, f"{quarantine}/good=true")
+
 
+def stage_extremes(spark: SparkSession, means_text_path: str, out: str, redo: bool = False) -> None:
+    """Stage 3: reload monthly means, save each state's extremes; refuses an existing folder.
 
-def stage_extremes(spark: SparkSession, means_text_path: str, out: str) -> None:
-    """Stage 3: reload monthly means, save each state's extremes; refuses an existing folder."""
+    ``redo`` replaces the folder: for output that a stopped run did not complete.
+    """
     means = st.read_means_text(read_text(spark, means_text_path))
-    write_text(st.extremes_text(state_extremes(means)), out, "errorifexists")
+    write_text(st.extremes_text(state_extremes(means)), out, "overwrite" if redo else "errorifexists")
 
 
 def stage_sort(spark: SparkSession, extremes_text_path: str, out: str) -> DataFrame:
@@ -171,27 +184,30 @@ def run_all_stages(spark: SparkSession, folder: str, root: str | None = None, re
     Stages 1, 2 and 4 replace older output under ``root``; stage 3 refuses an
     existing folder. With ``resume``, committed outputs that were made from the
     same input files are reused; a stage whose output is missing or partial is
-    run again, and so is every stage after it. Partial output of stage 3 stays
-    where it is, and a new folder beside it is used. Any failing stage raises,
-    so the run reports success only when every stage succeeded.
+    run again, and so is every stage after it. Partial output is discarded; a
+    complete stage 3 that no longer fits stays, and a new folder beside it is
+    used. Any failing stage raises, so the run reports success only when every
+    stage succeeded.
     """
     run = StageRun(spark, root or new_run_dir(spark, "four_stages"))
+    # Only folders of a run that noted its input here may hold output that a stop cut short.
+    continued = resume and path_exists(spark, f"{run.root}/input")
     redo = not (resume and run.made_from(folder))
     if redo:
         run.record_input(folder)
-    joined = None if redo else run.completed("joined")
+    joined = None if redo else run.completed("joined", f"{run.root}/input")
     if joined is None:
         joined, redo = run.folder("joined"), True
         stage_join(spark, folder, joined, quarantine=run.folder("quarantine_readings"))
-    means = None if redo else run.completed("means")
+    means = None if redo else run.completed("means", f"{joined}/_SUCCESS")
     if means is None:
         means, redo = run.folder("means"), True
         stage_means(spark, joined, means, quarantine=run.folder("quarantine_joined"))
-    ext_path = None if redo else run.completed("extremes")
+    ext_path = None if redo else run.completed("extremes", f"{means}/_SUCCESS")
     if ext_path is None:
-        ext_path, redo = run.fresh_folder("extremes") if resume else run.folder("extremes"), True
-        stage_extremes(spark, means, ext_path)
-    if redo or run.completed("ranking") is None:
+        ext_path, redo = run.fresh_folder("extremes", continued) if resume else run.folder("extremes"), True
+        stage_extremes(spark, means, ext_path, redo=continued)
+    if redo or run.completed("ranking", f"{ext_path}/_SUCCESS") is None:
         stage_sort(spark, ext_path, run.folder("ranking"))
     for path in (joined, means, ext_path, run.folder("ranking")):
         if not is_complete(spark, path):
@@ -258,6 +274,18 @@ def gap_sort_stage(spark: SparkSession, folder: str, out: str | None = None) ->
     return numbered.select("line_no", "line")
 
 
+def repair_saved_join(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Saved join lines that no stage can read, each with its repaired text where decimal commas were the fault.
+
+    The repaired lines are saved as text that stage 2 reads like any joined output, so the years in
+    them are not lost. Lines that are broken otherwise have no repaired text.
+    """
+    out = out or new_run_dir(spark, "repair_saved_join")
+    rows = save_and_reload(spark, st.repaired_saved_join(joined_lines(spark, folder)), f"{out}/lines")
+    write_text(rows.where("repaired is not null").select(F.col("repaired").alias("value")), f"{out}/joined", "overwrite")
+    return rows
+
+
 # ---------------------------------------------------------------- jobs built on the stages
 
 

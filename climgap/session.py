@@ -45,6 +45,12 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return path_exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
 
 
+def changed_at(spark: SparkSession, path: str) -> int | None:
+    """When a file was last changed, in milliseconds; None if it does not exist."""
+    fs, p = _fs_and_path(spark, path)
+    return int(fs.getFileStatus(p).getModificationTime()) if fs.exists(p) else None
+
+
 def list_children(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries directly inside ``folder``; empty if it does not exist."""
     fs, p = _fs_and_path(spark, folder)

@@ -129,16 +129,32 @@ def parse_saved_join(lines: DataFrame) -> DataFrame:
 def read_joined_text(lines: DataFrame) -> DataFrame:
     """Rows of the first stage's own text (``value``), with ``obs_date`` null where a line is malformed.
 
-    The line is cut at the tab and at the last comma, so a state keeps its spaces.
+    The line is cut at the first tab and at the last comma, so a state keeps its spaces.
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract("value", r"\A(\d{8}),([^,\t]*),([^,\t]*)\t(.*),([^,]*)\z", i)
-
-    rows = with_columns_once(lines, {
-        "obs_date": parse_compact_date(part(1)), "temp": parse_decimal(part(2), TEMP_TYPE),
-        "n_obs": parse_decimal(part(3), "decimal(12,2)"), "state": part(4), "station_id": part(5)})
-    good = F.col("temp").isNotNull() & F.col("n_obs").isNotNull()
-    return rows.withColumn("obs_date", F.when(good, F.col("obs_date")))
+    left, right = F.split(F.substring_index("value", "\t", 1), ","), F.substring_index("value", ",", -1)
+    cut = with_columns_once(lines, {"_f": left, "station_id": right})
+    f, state_at = F.col("_f"), F.locate("\t", F.col("value"))
+    state = F.substring(F.col("value"), state_at + 1, F.length("value") - state_at - F.length("station_id") - 1)
+    rows = with_columns_once(cut, {
+        "obs_date": parse_compact_date(field(f, 0)), "temp": parse_decimal(field(f, 1), TEMP_TYPE),
+        "n_obs": parse_decimal(field(f, 2), "decimal(12,2)"), "state": state})
+    # Without a tab, or without a comma behind it, there is no state.
+    good = (F.size(f) == 3) & (state_at > 0) & (F.length("value") > state_at + F.length("station_id")) & F.col(
+        "temp").isNotNull() & F.col("n_obs").isNotNull()
+    return rows.withColumn("obs_date", F.when(good, F.col("obs_date"))).drop("_f")
+
+
+def repaired_saved_join(lines: DataFrame) -> DataFrame:
+    """Saved join lines that are not well-formed: ``line_id, file_name, line, repaired``.
+
+    A writer with decimal commas puts one into the temperature and one into the count: the second and the
+    fourth comma of the line. ``repaired`` has points there; it is null if the line is not well-formed then.
+    """
+    pointed = F.regexp_replace("line", r"(?s)\A([^,]*,[^,]*),([^,]*,[^,]*),", "$1.$2.")
+    again = malformed_saved_join(lines).select("line_id", "file_name", F.col("line").alias("_old"), pointed.alias("line"))
+    return classify_saved_join(again).select(
+        "line_id", "file_name", F.col("_old").alias("line"),
+        F.when((F.col("kind") == "data") & (F.col("line") != F.col("_old")), F.col("line")).alias("repaired"))
 
 
 def malformed_saved_join(lines: DataFrame) -> DataFrame:

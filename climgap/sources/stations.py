@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from climgap.functions.text import field, split_fields, split_quoted_fields
+from climgap.functions.text import field, java_trim, parse_compact_date, split_fields, split_quoted_fields
 
 MIN_FIELDS = 7
 HEADER_ID = "USAF"
@@ -69,3 +69,15 @@ def select_stations(stations: DataFrame, country: str = "US") -> DataFrame:
 
 def us_stations_with_state(stations: DataFrame) -> DataFrame:
     return select_stations(stations, "US")
+
+
+def listing_periods(lines: DataFrame, country: str = "US") -> DataFrame:
+    """The kept rows of one country with the days they hold for: ``line_id, station_id, state, begin, end``.
+
+    Both days are included; one that is absent or no real date is null and leaves its side open.
+    """
+    f = F.col("_fields")
+    rows = _with_fields(lines, quoted=False).where(_reason(f).isNull()).select(
+        "line_id", field(f, 0).alias("station_id"), field(f, 3).alias("country"), field(f, 4).alias("state"),
+        *[parse_compact_date(java_trim(field(f, i))).alias(name) for i, name in ((8, "begin"), (9, "end"))])
+    return rows.where((F.col("country") == country) & (F.col("state") != "")).drop("country")
