@@ -6,7 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from climgap.plans import audits, incremental, means, models, parsing, quality, ranking, stages, stations, summaries
+from climgap.plans import (
+    audits, incremental, means, models, parsing, quality, ranking, stages, stations, summaries, trends,
+)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -33,6 +35,11 @@ BATCH_JOBS: dict[str, Job] = {
     "ranking_revision_history": audits.ranking_revision_history,
     "station_influence_on_gap": audits.station_influence_on_gap,
     "station_series_breaks": audits.station_series_breaks,
+    "readings_by_listing_period": stations.readings_by_listing_period,
+    "station_outages": quality.station_outages,
+    "station_warming_trend": trends.station_warming_trend,
+    "gap_ranking_uncertainty": trends.gap_ranking_uncertainty,
+    "repair_saved_join": stages.repair_saved_join,
     "exactly_once_file_ingest": incremental.exactly_once_file_ingest,
     "incremental_monthly_means_merge": incremental.incremental_monthly_means_merge,
     "parse_station_list": parsing.parse_station_list,

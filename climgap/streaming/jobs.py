@@ -66,7 +66,7 @@ def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str]) -> DataF
     return log.groupBy(*keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in values])
 
 
-def _start(df: DataFrame, name: str, checkpoint: str, mode: str, writer, available_now: bool) -> StreamingQuery:
+def start_batches(df: DataFrame, name: str, checkpoint: str, mode: str, writer, available_now: bool) -> StreamingQuery:
     w = df.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(writer)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
@@ -111,7 +111,7 @@ def start_monthly_means(stream: DataFrame, stations: DataFrame, out: str, checkp
     No watermark: late lines of any age still count. The state holds one row
     per state, year and month, so it stays small however many lines arrive.
     """
-    return _start(monthly_sums(stream, stations), "monthly_means", checkpoint, "complete",
+    return start_batches(monthly_sums(stream, stations), "monthly_means", checkpoint, "complete",
                   _batch_writer(out, _means_of), available_now)
 
 
@@ -124,7 +124,7 @@ def _ranking_of(sums: DataFrame) -> DataFrame:
 def start_state_gap_ranking(stream: DataFrame, stations: DataFrame, out: str, checkpoint: str,
                             available_now: bool = True) -> StreamingQuery:
     """Keep the state gap ranking current; each batch publishes the full ranking."""
-    return _start(monthly_sums(stream, stations), "state_gap_ranking", checkpoint, "complete",
+    return start_batches(monthly_sums(stream, stations), "state_gap_ranking", checkpoint, "complete",
                   _batch_writer(out, _ranking_of), available_now)
 
 
@@ -162,7 +162,7 @@ def start_malformed_counts(stream: DataFrame, out: str, checkpoint: str,
         F.sum((kind == "bad_number").cast("bigint")).alias("n_bad_number"),
     ).select("file_name", utc_date("day.start").alias("landed_date"), "n_lines", "n_short", "n_bad_date",
              "n_bad_number")
-    return _start(counts, "malformed_counts", checkpoint, "update", _batch_writer(out), available_now)
+    return start_batches(counts, "malformed_counts", checkpoint, "update", _batch_writer(out), available_now)
 
 
 def malformed_counts_result(spark: SparkSession, out: str) -> DataFrame:
@@ -177,7 +177,7 @@ def start_station_activity(stream: DataFrame, out: str, checkpoint: str, availab
         F.count(F.lit(1)).alias("n_lines"), F.max("obs_date").alias("last_obs_date"),
         F.max("landed_at").alias("last_landed_at"),
     )
-    return _start(activity, "station_activity", checkpoint, "update", _batch_writer(out), available_now)
+    return start_batches(activity, "station_activity", checkpoint, "update", _batch_writer(out), available_now)
 
 
 def station_activity_result(spark: SparkSession, out: str) -> DataFrame:
