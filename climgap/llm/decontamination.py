@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ERROR_SHARE = 0.05
-SHORTEST_ITEM = 20
+# Documents are not dropped for holding an item shorter than this.
+SHORTEST_PROOF = 20
 # Characters of benchmark items that are sent to the tasks at a time.
 BLOCK_CHARS = 8_000_000
 
@@ -55,6 +56,11 @@ def nearest(item: str, text: str) -> tuple[int, int]:
     return best
 
 
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether no word runs on over the start or the end of a part of a text."""
+    return not any(0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum() for at in (start, end))
+
+
 class ItemFinder:
     """Looks up a set of items in texts."""
 
@@ -79,7 +85,10 @@ class ItemFinder:
                 _, item, errors = self.items[i]
                 if best.get(i, (1,))[0] == 0:
                     continue
-                if start >= 0 and text.startswith(item, start):
+                if not errors:
+                    if stands_alone(text, start, start + len(item)):
+                        best[i] = (0, start + len(item))
+                elif start >= 0 and text.startswith(item, start):
                     best[i] = (0, start + len(item))
                 elif tried.get(i) != start:
                     tried[i] = start
@@ -91,14 +100,14 @@ class ItemFinder:
             yield self.items[i][0], distance, end
 
 
-def item_blocks(benchmark: DataFrame, key: str, text: str, block_chars: int) -> Iterator[list[Item]]:
-    """The items in blocks of about ``block_chars`` characters, each read when it is wanted."""
+def item_blocks(benchmark: DataFrame, key: str, text: str, block_chars: int, shortest: int = 1) -> Iterator[list[Item]]:
+    """The items of ``shortest`` characters or more in blocks of about ``block_chars``, each read when it is wanted."""
     items = benchmark.select(F.col(key).alias("key"), F.col(text).alias("text"))
     total = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     n = total // block_chars + 1
     for block in range(n):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(n)) == block).collect()
-        yield [(r["key"], t) for r in rows if len(t := plain(r["text"])) >= SHORTEST_ITEM]
+        yield [(r["key"], t) for r in rows if len(t := plain(r["text"])) >= shortest]
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_share: float = ERROR_SHARE,
@@ -108,8 +117,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_share: float
 
     An item may differ in ``error_share`` of its characters; case and white space do not
     count. ``distance`` is the number of edits of the best match and ``end`` the place after
-    it in the text written with single spaces. Items under ``SHORTEST_ITEM`` characters are
-    left out, as they say nothing about a benchmark. Null and empty texts match nothing.
+    it in the text written with single spaces. Items too short for any edit are found only as
+    whole words. Null and empty texts match nothing.
     Large benchmarks are taken in blocks, each with a pass over the documents.
     """
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
@@ -129,8 +138,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_share: float
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, error_share: float = ERROR_SHARE, text: str = "text",
-                      item_text: str = "text", block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
+                      item_text: str = "text", block_chars: int = BLOCK_CHARS, shortest: int = SHORTEST_PROOF) -> DataFrame:
+    """The documents that hold no benchmark item, with all their columns.
+
+    Items under ``shortest`` characters drop no document: an answer such as "yes" stands in many texts
+    that have nothing to do with the benchmark. :func:`benchmark_matches` lists them all the same.
+    """
     def without(items: Sequence[Item]) -> Column:
         @F.pandas_udf("boolean")
         def clean(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -140,6 +153,6 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, error_share: float
 
         return clean(F.col(text))
 
-    for items in item_blocks(benchmark, item_text, item_text, block_chars):
+    for items in item_blocks(benchmark, item_text, item_text, block_chars, shortest):
         docs = docs.where(without(items))
     return docs

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from climgap.llm.components import components
-from climgap.llm.words import mixed, sequence_hashes, word_hashes
+from climgap.llm.words import mixed, sequence_hashes, whole_number, word_hashes
 from climgap.plans.common import save_and_reload
 from climgap.session import new_run_dir
 
@@ -235,10 +235,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     ``component_id`` is the smallest key that can be reached over links, and ``kept`` is true for the
     document with that key. Texts that are null or have no words link with nothing. Rows with one key
     count as one document with all their texts. A row without a key is linked with nothing, and kept.
+    Keys are whole numbers; others are refused with an error.
     """
     spark = docs.sparkSession
     run = new_run_dir(spark, "near-duplicates")
-    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
+    texts = docs.select(whole_number(docs, key).alias("id"), F.col(text).cast("binary").alias("text"))
     seen = save_and_reload(spark, texts.mapInArrow(
         _describe, "id long, n long, same binary, sign binary, bits long"), f"{run}/signatures")
     # Equal sets are one class, which its smallest document stands for.
@@ -282,4 +283,4 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One document of each group, with all its columns; documents without a key stay."""
     dropped = near_duplicates(docs, key, text).where("not kept").select(F.col(key).alias("_dropped")).distinct()
-    return docs.join(dropped, docs[key].cast("long") == F.col("_dropped"), "left_anti")
+    return docs.join(dropped, docs[key].cast("long") == dropped["_dropped"], "left_anti")

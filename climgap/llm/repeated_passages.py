@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from climgap.llm.words import mixed, sequence_hashes, word_hashes
+from climgap.operators.rank import global_position
 from climgap.plans.common import save_and_reload
 from climgap.session import new_run_dir
 
@@ -192,17 +193,41 @@ def _keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             removed, pa.int64()), "text": pa.array(kept, pa.binary())})
 
 
+def _numbered(docs: DataFrame, key: str, text: str, out: str) -> tuple[DataFrame, DataFrame | None, int]:
+    """The texts with a number for each document, the key of each number, and the size of all texts.
+
+    Whole-number keys serve as they are, and need no table, unless some key has several texts. Otherwise
+    documents are numbered in the order of their keys, and of a checksum of their texts for equal keys.
+    """
+    rows = docs.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text"))
+    mark = F.xxhash64("text")
+    keys = rows.select("key", mark.alias("mark"), F.octet_length("text").alias("size")).groupBy("key").agg(
+        F.min("mark").alias("a"), F.max("mark").alias("b"), F.sum("size").alias("size"))
+    several = F.coalesce(F.max(F.col("key").isNotNull() & (F.col("a") != F.col("b"))), F.lit(False))
+    size, mixed_keys = keys.agg(F.coalesce(F.sum("size"), F.lit(0)), several).first()
+    if not mixed_keys and docs.schema[key].dataType.simpleString() in ("tinyint", "smallint", "int", "bigint"):
+        return rows.select(F.col("key").cast("long").alias("id"), "text"), None, size
+    documents = save_and_reload(rows.sparkSession, rows.where("key is not null").select(
+        "key", mark.alias("mark")).distinct(), f"{out}/documents")
+    numbers = save_and_reload(rows.sparkSession, global_position(documents, ["key", "mark"], "id"), f"{out}/numbers")
+    texts = rows.withColumn("mark", mark).join(numbers, ["key", "mark"], "left").select("id", "text")
+    return save_and_reload(rows.sparkSession, texts, f"{out}/texts"), numbers.select("id", "key"), size
+
+
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key, n_words, n_removed, text`` of every document; ``text`` has the kept words joined by single spaces.
 
     A word is removed if it lies in a passage of 20 words that also begins in a document with a
     smaller key, or earlier in its own. All passages are judged on the texts as they were given.
-    Null texts have no words. Rows that repeat a key count as one document, and rows without a
-    key are neither changed nor compared.
+    Null texts have no words. Rows with the same key and text count as one document. Rows with the same
+    key and other texts are documents of their own, in an order that follows from their texts. Rows
+    without a key are neither changed nor compared.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
-    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    starts = save_and_reload(spark, repeated_starts(texts, size // BUCKET_BYTES + 1), new_run_dir(spark, "repeats"))
-    kept = texts.mapInArrow(_squeezed, "id long, text binary").join(starts, "id", "left").mapInArrow(_keep, "id long, n_words long, n_removed long, text binary")
-    return kept.select(F.col("id").alias(key), "n_words", "n_removed", F.col("text").cast("string").alias("text"))
+    out = new_run_dir(spark, "repeats")
+    texts, keys, size = _numbered(docs, key, text, out)
+    starts = save_and_reload(spark, repeated_starts(texts, size // BUCKET_BYTES + 1), f"{out}/starts")
+    kept = texts.mapInArrow(_squeezed, "id long, text binary").join(starts, "id", "left").mapInArrow(
+        _keep, "id long, n_words long, n_removed long, text binary")
+    kept = kept.withColumn("key", F.col("id")) if keys is None else kept.join(keys, "id", "left")
+    return kept.select(F.col("key").alias(key), "n_words", "n_removed", F.col("text").cast("string").alias("text"))

@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -25,6 +25,14 @@ def words_of(text: str | Column) -> Column:
     return F.filter(F.split(F.coalesce(column, F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
 
 
+def whole_number(table: DataFrame, key: str) -> Column:
+    """A key column as long; keys of other types than whole numbers are refused."""
+    kind = table.schema[key].dataType.simpleString()
+    if kind not in ("tinyint", "smallint", "int", "bigint"):
+        raise ValueError(f"column {key} has type {kind}; the smallest key stands for a group, so keys must be whole numbers")
+    return F.col(key).cast("long")
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
