@@ -38,7 +38,8 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def choose_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that meet the token shares, each once."""
     chosen = mix(queries.with_domain(docs), queries.MIX_LEVELS, queries.MIX_WEIGHTS, queries.MIX_SHARE)
-    return docs.join(chosen.select(F.col("doc_id").alias("_chosen")), F.col("doc_id").eqNullSafe(F.col("_chosen")), "left_semi")
+    chosen = chosen.select(F.col("doc_id").alias("_chosen"))
+    return docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["_chosen"]), "left_semi")
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
