@@ -122,11 +122,17 @@ def grade_model(docs: DataFrame, ratings: DataFrame, rows: int = TRAINING_ROWS,
             yield pd.DataFrame({"grade": frame["_grade"], "found": [f.tobytes() for f, _ in found],
                                 "value": [v.tobytes() for _, v in found]})
 
-    found = rated.select("_grade", "_text").mapInPandas(extract, "grade int, found binary, value binary").limit(rows).collect()
-    if not found:
-        return None
-    found.sort(key=lambda r: (r["grade"], bytes(r["found"]), bytes(r["value"])))  # the sum of the slopes shall not depend on task order
-    return fit([(np.frombuffer(r["found"], np.int32), np.frombuffer(r["value"], np.float32)) for r in found], np.array([r["grade"] for r in found]))
+    def learn(frames: Iterable[pd.DataFrame]):
+        texts = [(g, bytes(f), bytes(v)) for frame in frames for g, f, v in zip(frame["grade"], frame["found"], frame["value"])]
+        if texts:
+            texts.sort()  # the sum of the slopes shall not depend on task order
+            model = fit([(np.frombuffer(f, np.int32), np.frombuffer(v, np.float32)) for _, f, v in texts], np.array([g for g, *_ in texts]))
+            yield pd.DataFrame({"weights": [model.weights.tobytes()], "thresholds": [model.thresholds.tobytes()]})
+
+    # One task fits the model, and only its weights come to the driver.
+    found = rated.select("_grade", "_text").mapInPandas(extract, "grade int, found binary, value binary").limit(rows).mapInPandas(
+        learn, "weights binary, thresholds binary").first()
+    return found and GradeModel(np.frombuffer(found["weights"], np.float32), np.frombuffer(found["thresholds"], np.float64))
 
 
 def grade_of(text: str | Column, model: GradeModel | None) -> Column:
