@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from climgap.plans import (
-    audits, incremental, means, models, parsing, quality, ranking, stages, stations, summaries, trends,
+    audits, incremental, means, models, parsing, quality, ranking, sketches, stages, stations, summaries, trends,
 )
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -40,6 +40,7 @@ BATCH_JOBS: dict[str, Job] = {
     "station_warming_trend": trends.station_warming_trend,
     "gap_ranking_uncertainty": trends.gap_ranking_uncertainty,
     "repair_saved_join": stages.repair_saved_join,
+    "distinct_stations_by_span": sketches.distinct_stations_by_span,
     "exactly_once_file_ingest": incremental.exactly_once_file_ingest,
     "incremental_monthly_means_merge": incremental.incremental_monthly_means_merge,
     "parse_station_list": parsing.parse_station_list,
