@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
+_VERSION = re.compile(r"^v?(\d+(?:\.\d+)*?)(?:\.0)?$")
 
 # Usual wordings of common licenses, whole or as the short notice that files carry.
 WORDINGS = {
@@ -40,21 +41,58 @@ WORDINGS = {
     "CC BY-SA 4.0": "Licensed under CC BY-SA 4.0",
     "CC BY 4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
     "all rights reserved": "All rights reserved",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+        hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
+        was not distributed with this file, You can obtain one at""",
+    "LGPL": """This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser
+        General Public License as published by the Free Software Foundation""",
+    "CC0-1.0": """To the extent possible under law, the author has waived all copyright and related or neighboring rights to
+        this work""",
+    "Unlicense": "This is free and unencumbered software released into the public domain",
 }
 
 # Words of the wordings that tell the license: each phrase must be found whole, with no other word in it.
 NAMES = {
     "MIT notice": ("MIT",), "Apache-2.0 notice": ("Apache", "2.0"), "GPL-3.0 notice": ("GNU General Public License", "3"),
     "GPL": ("GNU General Public License",), "CC BY-NC 4.0": ("CC BY-NC 4.0",), "CC BY-SA 4.0": ("CC BY-SA 4.0",),
-    "CC BY 4.0": ("Creative Commons Attribution 4.0",),
+    "CC BY 4.0": ("Creative Commons Attribution 4.0",), "MPL-2.0": ("Mozilla Public License", "2.0"),
+    "LGPL": ("GNU Lesser General Public License",),
+}
+
+# Licenses by their short identifier, with the names and versions that notices call them by beside the wordings above.
+SPOKEN = {
+    "MIT": [], "ISC": [("ISC License",)], "BSD": [("BSD License",)], "BSD-2-Clause": [("BSD 2-Clause License",)],
+    "BSD-3-Clause": [("BSD 3-Clause License",)], "Apache-2.0": [("Apache License", "2.0"), ("Apache 2.0 License",)],
+    "GPL-2.0": [("GNU General Public License", "2"), ("GPL", "2")], "GPL-3.0": [("GNU General Public License", "3"), ("GPL", "3")],
+    "LGPL-2.1": [("GNU Lesser General Public License", "2.1"), ("LGPL", "2.1")],
+    "LGPL-3.0": [("GNU Lesser General Public License", "3"), ("LGPL", "3")],
+    "AGPL-3.0": [("GNU Affero General Public License", "3"), ("AGPL", "3")], "MPL-2.0": [("Mozilla Public License", "2.0"), ("MPL", "2.0")],
+    "EPL-2.0": [("Eclipse Public License", "2.0")], "BSL-1.0": [("Boost Software License", "1.0")], "Unlicense": [("The Unlicense",)],
+    "CC0-1.0": [("CC0",), ("Creative Commons Zero",)], "CC BY 4.0": [("CC BY 4.0",)], "CC BY-SA 4.0": [("Creative Commons Attribution-ShareAlike 4.0",)],
 }
 # Words that may stand between a name and its version.
-_BEFORE_VERSION = {"version", "v"}
+_BEFORE_VERSION = {"version", "v", "license"}
+
+
+def with_short_notices(wordings: Mapping[str, str], names: Mapping[str, Iterable[str]]) -> tuple[dict, dict]:
+    """Add the short notices and labels of the licenses in ``SPOKEN`` to wordings and their names.
+
+    A wording is known by its license and, behind a ``#``, which of its notices it is; results name the license.
+    """
+    wordings, names = dict(wordings), dict(names)
+    for license, spoken in SPOKEN.items():
+        label = license.replace(" ", "-")
+        forms = [(f"under {name}", (name,)) for name in map(" ".join, spoken)]
+        forms += [(f"License: {label}", (f"License {label}",)), (f"SPDX-License-Identifier: {label}", ("SPDX-License-Identifier", label))]
+        for i, (wording, name) in enumerate(forms):
+            wordings[f"{license} notice#{i}"], names[f"{license} notice#{i}"] = wording, name
+    return wordings, names
 
 
 def words_of(text: str) -> list[str]:
-    """Runs of letters and digits in lower case; version 3.0 is the same as 3."""
-    return [w[:-2] if w.endswith(".0") else w for w in _WORD.findall(text.lower())]
+    """Runs of letters and digits in lower case; versions 3.0 and v3 are the same as 3."""
+    return [w if w.isalpha() else _VERSION.sub(r"\1", w) for w in _WORD.findall(text.lower())]
 
 
 def named(wording: list[str], phrases: Iterable[str]) -> list[range]:
@@ -165,14 +203,18 @@ def best_of(found: list[tuple[str, float, int, int, frozenset[int]]]) -> list[tu
     return out
 
 
-def license_notices(docs: DataFrame, wordings: Mapping[str, str] = WORDINGS, least: float = 0.8,
+def license_notices(docs: DataFrame, wordings: Mapping[str, str] | None = None, least: float = 0.8,
                     key: str = "doc_id", text: str = "text", names: Mapping[str, Iterable[str]] = NAMES) -> DataFrame:
     """A row for each notice: ``key, license, coverage, first_word, last_word`` (positions from 0).
 
+    Without ``wordings``, those of common licenses are looked for, with their short notices and labels.
     Words are runs of letters and digits, compared in lower case. Texts that are null, empty
     or without a notice give no row; repeated rows give theirs again.
     """
+    if wordings is None:
+        wordings, names = with_short_notices(WORDINGS, names)
     known = {name: words_of(w) for name, w in wordings.items()}
+    different = {name: set(w) for name, w in known.items()}
     telling = {name: named(w, names.get(name, ())) for name, w in known.items()}
 
     def scan(frames: Iterable[pd.DataFrame]):
@@ -183,9 +225,9 @@ def license_notices(docs: DataFrame, wordings: Mapping[str, str] = WORDINGS, lea
                 there = set(words)
                 found = []
                 for name, wording in known.items():
-                    if len(set(wording) - there) <= (1 - least) * len(wording) + 1e-9:
+                    if len(different[name] - there) <= (1 - least) * len(wording) + 1e-9:
                         found += [(name, *place) for place in notices(words, wording, least, telling[name])]
-                out += [(k, *notice) for notice in best_of(found)]
+                out += [(k, license.split("#")[0], *place) for license, *place in best_of(found)]
             if out:
                 yield pd.DataFrame(out, columns=["key", "license", "coverage", "first_word", "last_word"])
 
