@@ -9,10 +9,18 @@ A key may stand behind a name or in a path, so the parts of a string are tested
 Among many random keys some fail by chance. The share of random strings among those that
 are set aside as ordinary is held to a false discovery rate, for each alphabet and range
 of lengths by itself, since short strings show less and are more common.
+
+A short name can pass the tests by chance too. So each string is also weighed against names
+written as the corpus writes: how many times likelier is it under random characters than as
+a chain of the letter pairs of all texts? Among ordinary strings this ratio is 1 or less on
+average, whatever their length, so a limit on it bounds the share of ordinary strings
+among those that are reported.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,8 +48,14 @@ ALPHABETS = {
     "base64": _UPPER + _LOWER + _DIGITS + "+/", "url": _UPPER + _LOWER + _DIGITS + "-_",
 }
 FALSE_DISCOVERY_RATE = 0.01
+# The expected share of ordinary strings among the random ones reported.
+FALSE_SECRET_RATE = 0.05
 # Tests scores are kept in tenths of a power of ten up to this one.
 _SMALLEST = 300
+# Evidence is kept in whole powers of two up to this one.
+_MOST_BITS = 300
+_SEPARATORS = "+/-_"
+_CHARACTERS = _LOWER + _UPPER + _DIGITS + _SEPARATORS
 
 
 def matches(text: Column, pattern: str, least: int = 0) -> Column:
@@ -92,6 +106,47 @@ def randomness(token: Column, alphabet: Column) -> Column:
     return F.least(F.lit(1.0), 3 * F.least(F.when(uneven > 0, _tail(uneven)).otherwise(1.0), _tail(serial), _tail(runs)))
 
 
+def letter_pairs(docs: DataFrame, text: str = "text") -> dict[str, int]:
+    """How often each letter a-z follows another within the words of all texts, in either case."""
+    words = docs.select(F.explode(F.split(F.lower(text), "[^a-z]+")).alias("w")).groupBy("w").count()
+    places = words.where(F.length("w") > 1).select("w", "count", F.explode(F.sequence(F.lit(1), F.length("w") - 1)).alias("i"))
+    pairs = places.groupBy(F.substr("w", "i", F.lit(2)).alias("pair")).agg(F.sum("count").alias("n"))
+    return {r["pair"]: r["n"] for r in pairs.collect()}  # at most 26 * 26 rows
+
+
+def name_steps(pairs: dict[str, int]) -> list[float]:
+    """Bits of each step from one of ``_CHARACTERS`` to the next in ordinary names.
+
+    Names mostly stay within small letters, capitals, digits or separators, and small letters
+    follow a capital as easily as capitals do. Within a word, letters follow each other as in ``pairs``.
+    """
+    after = {a: sum(pairs.get(a + b, 0) for b in _LOWER) + 26 for a in _LOWER}
+    groups = (_LOWER, _UPPER, _DIGITS, _SEPARATORS)
+    steps = []
+    for a in _CHARACTERS:
+        for b in _CHARACTERS:
+            one, two = (next(g for g in groups if c in g) for c in (a, b))
+            in_word = one == two in (_LOWER, _UPPER) or (one == _UPPER and two == _LOWER)
+            if one == _UPPER:
+                chance = 0.35 if in_word else 0.15
+            else:
+                chance = 0.7 if one == two else 0.1
+            pair = (a + b).lower()
+            chance *= (pairs.get(pair, 0) + 1) / after[pair[0]] if in_word else 1 / len(two)
+            steps.append(-math.log2(chance))
+    return steps
+
+
+def evidence(token: Column, alphabet: Column, steps: list[float]) -> Column:
+    """Power of two by which ``token`` is likelier as random characters than as a name."""
+    table = F.split(F.lit(",".join(f"{x:.4f}" for x in steps)), ",").cast("array<double>")
+    places = F.transform(F.split(token, ""), lambda c: F.instr(F.lit(_CHARACTERS), c) - 1)
+    bits = F.zip_with(F.slice(places, 1, F.size(places) - 1), F.slice(places, 2, F.size(places) - 1),
+                      lambda a, b: F.get(table, a * len(_CHARACTERS) + b))
+    as_name = F.aggregate(bits, F.lit(0.0), lambda a, x: a + x)
+    return as_name - F.size(bits) * F.log2(F.length(alphabet).cast("double"))
+
+
 def with_parts(whole: Column) -> Column:
     """A string and its parts of 20 characters or more, without the words that lead to them."""
     def place(part: Column) -> Column:
@@ -103,8 +158,11 @@ def with_parts(whole: Column) -> Column:
     return F.when(whole["text"].rlike("[+/_-]"), F.array_distinct(F.concat(F.array(whole), parts))).otherwise(F.array(whole))
 
 
-def candidates(text: Column) -> Column:
-    """Strings that may be keys: place, family (alphabet and length) and ``score``, -10 log10 of the p-value."""
+def candidates(text: Column, steps: list[float]) -> Column:
+    """Strings that may be keys: place, family (alphabet and length), ``score`` and ``bits``.
+
+    ``score`` is -10 log10 of the p-value under randomness, ``bits`` the evidence against a name.
+    """
     def mixed(m: Column) -> Column:
         return m["text"].rlike("[0-9]") & m["text"].rlike("[A-Za-z]")
 
@@ -120,8 +178,9 @@ def candidates(text: Column) -> Column:
             letters = F.when(fits, alphabet).otherwise(letters)
         band = F.floor(F.log2(F.length(token).cast("double")))
         score = F.least(F.lit(_SMALLEST), F.floor(-10 * F.log10(randomness(token, letters) + 1e-30)))
-        return F.struct(m["start"].alias("start"), m["end"].alias("end"),
-                        F.concat_ws(" ", name, band.cast("string")).alias("family"), score.cast("int").alias("score"))
+        bits = F.least(F.lit(_MOST_BITS), F.greatest(F.lit(-1), F.floor(evidence(token, letters, steps))))
+        return F.struct(m["start"].alias("start"), m["end"].alias("end"), F.concat_ws(" ", name, band.cast("string")).alias("family"),
+                        score.cast("int").alias("score"), bits.cast("int").alias("bits"))
 
     return F.filter(F.transform(found, test), lambda m: m["score"].isNotNull())
 
@@ -145,6 +204,26 @@ def ordinary_scores(found: DataFrame, rate: float) -> dict[str, int]:
     return limits
 
 
+def needed_bits(found: DataFrame, rate: float) -> dict[str, int]:
+    """For each family, the evidence from which the strings that passed the tests are reported.
+
+    Of ``m`` strings, ``k`` are reported if each is at least ``m / (k * rate)`` times likelier
+    as random characters. ``found`` has the strings as ``_candidates``, with ``passed``.
+    """
+    counts = found.select(F.explode("_candidates").alias("c")).groupBy("c.family", F.when(
+        F.col("c.passed"), F.col("c.bits")).alias("bits")).count().collect()
+    limits = {}  # the table has a row for each alphabet, power of two and evidence at most
+    for family in {r["family"] for r in counts}:
+        total = sum(r["count"] for r in counts if r["family"] == family)
+        own = {r["bits"]: r["count"] for r in counts if r["family"] == family and r["bits"] is not None}
+        seen, limits[family] = 0, _MOST_BITS + 1
+        for bits in sorted(own, reverse=True):
+            seen += own[bits]
+            if bits >= math.log2(total / (seen * rate)):
+                limits[family] = bits
+    return limits
+
+
 def of_kind(found: Column, kind: int) -> Column:
     """Spans of one kind, which sort by start, then kind."""
     return F.transform(found, lambda m: F.struct(
@@ -152,7 +231,7 @@ def of_kind(found: Column, kind: int) -> Column:
 
 
 def secret_spans(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE, key: str = "doc_id",
-                 text: str = "text") -> DataFrame:
+                 text: str = "text", false_secrets: float = FALSE_SECRET_RATE) -> DataFrame:
     """``key`` and ``spans`` of every text: ``start, kind, end`` in order of start, then kind.
 
     ``kind`` is the position in ``KINDS``. Random strings that touch a span of a known form
@@ -161,18 +240,26 @@ def secret_spans(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE, key: str =
     t = F.coalesce(F.col(text), F.lit(""))
     spans = F.concat(*[of_kind(found, k) for k, found in enumerate(
         [matches(t, ASSIGN, 6), matches(t, ACCESS), matches(t, HEX)])])
+    steps = name_steps(letter_pairs(docs, text))
     scanned = with_columns_once(docs.select(F.col(key).alias("_key"), F.col(text)),
-                                {"_known": spans, "_candidates": candidates(t)}).drop(text)
+                                {"_known": spans, "_candidates": candidates(t, steps)}).drop(text)
     saved = save_and_reload(docs.sparkSession, scanned, new_run_dir(docs.sparkSession, "secrets"))
-    limits = ordinary_scores(saved, rate)
-    limit = F.create_map(*[x for k, v in limits.items() for x in (F.lit(k), F.lit(v))]) if limits else None
-    random = F.filter("_candidates", lambda c: (c["score"] < limit[c["family"]]) & ~F.exists(
-        "_known", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))) if limits else F.array()
-    saved = saved.withColumn("_random", random)
+
+    def limit(limits: dict[str, int], family: Column) -> Column:
+        return F.create_map(*[x for k, v in limits.items() for x in (F.lit(k), F.lit(v))])[family]
+
+    ordinary = ordinary_scores(saved, rate)
+    if not ordinary:
+        return saved.select(F.col("_key").alias(key), F.sort_array("_known").alias("spans"))
+    saved = saved.withColumn("_candidates", F.transform("_candidates", lambda c: c.withField(
+        "passed", c["score"] < limit(ordinary, c["family"]))))
+    needed = needed_bits(saved, false_secrets)
+    saved = saved.withColumn("_random", F.filter("_candidates", lambda c: c["passed"] & (
+        c["bits"] >= limit(needed, c["family"])) & ~F.exists(
+        "_known", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))))
     outer = F.filter("_random", lambda c: ~F.exists("_random", lambda o: (o["start"] <= c["start"]) & (
         c["end"] <= o["end"]) & (o["end"] - o["start"] > c["end"] - c["start"])))
-    return saved.select(F.col("_key").alias(key), F.sort_array(
-        F.concat("_known", of_kind(outer, 3)) if limits else F.col("_known")).alias("spans"))
+    return saved.select(F.col("_key").alias(key), F.sort_array(F.concat("_known", of_kind(outer, 3))).alias("spans"))
 
 
 def spans_text(spans: Column) -> Column:
