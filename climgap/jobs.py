@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from climgap.plans import (
-    audits, incremental, means, models, parsing, quality, ranking, sketches, stages, stations, summaries, trends,
+    audits, current_ranking, incremental, means, models, parsing, quality, ranking, sketches, stages, stations, summaries, trends,
 )
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -33,6 +33,7 @@ BATCH_JOBS: dict[str, Job] = {
     "station_gap_ranking": stages.station_gap_ranking,
     "on_time_daily_state_means": stages.on_time_daily_state_means,
     "ranking_revision_history": audits.ranking_revision_history,
+    "ranking_from_deliveries": current_ranking.ranking_from_deliveries,
     "station_influence_on_gap": audits.station_influence_on_gap,
     "station_series_breaks": audits.station_series_breaks,
     "readings_by_listing_period": stations.readings_by_listing_period,
