@@ -9,20 +9,21 @@ pairs of signatures within the distance share a key.
 
 A key may be held by thousands of near copies. These are not paired with each other. First
 each set is compared with one centre among those that share its keys, which joins most of a
-group. Then groups that share a key but are not yet joined are gathered, and their sets are
+group; for keys with many sets, sums over all of them tell the centre, so no task holds them. Then groups that share a key but are not yet joined are gathered, and their sets are
 compared in blocks, which give fewer links than they have sets. Links are always confirmed
 on the full sets.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterable, Iterator
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from climgap.llm.components import components
@@ -158,6 +159,25 @@ def _centres(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return _batches(find(), ["id", "to", "far"])
 
 
+def _centres_of_hot(rows: DataFrame) -> DataFrame:
+    """The same for keys with many sets, whose rows stay spread: every set is compared with its key's centre."""
+    places = range(SYMBOLS)
+    sums = rows.groupBy("key").agg(F.count(F.lit(1)).alias("c"), *[
+        F.sum(F.shiftright("bits", i).bitwiseAND(F.lit(1))).alias(f"b{i}") for i in places])
+    common = functools.reduce(Column.bitwiseOR, [F.when(F.col(f"b{i}") * 2 > F.col("c"), F.shiftleft(
+        F.lit(1).cast("long"), i)).otherwise(F.lit(0).cast("long")) for i in places])
+
+    def apart(other: str) -> Column:
+        return F.bit_count(F.col("bits").bitwiseXOR(F.col(other))).cast("long")
+
+    centres = rows.join(sums.select("key", common.alias("common")), "key").groupBy("key").agg(
+        F.min(F.struct(apart("common").alias("off"), "id", "bits")).alias("centre")).select(
+        "key", F.col("centre.id").alias("to"), F.col("centre.bits").alias("middle"))
+    # A centre would rather be compared with that of another key than with itself.
+    return rows.join(centres, "key").select("id", "to", F.when(F.col("id") == F.col("to"), SYMBOLS).otherwise(
+        apart("middle")).alias("far"))
+
+
 def _open_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Under each key, links between the joined groups that hold sets which may be similar to each other's."""
     def find():
@@ -248,13 +268,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         f"{run}/classes")
 
     keyed = classes.select("id", "bits", "sign").mapInArrow(_spread, "key long, id long, bits long")
-    centres = keyed.repartition("key").sortWithinPartitions("key").mapInArrow(_centres, "id long, to long, far long")
+    hot = save_and_reload(spark, keyed.groupBy("key").count().where(F.col("count") > BLOCK).select("key"), f"{run}/hot-keys")
+    hot_rows = save_and_reload(spark, keyed.join(hot, "key"), f"{run}/hot-rows")
+    centres = keyed.join(hot, "key", "left_anti").repartition("key").sortWithinPartitions("key").mapInArrow(
+        _centres, "id long, to long, far long").unionByName(_centres_of_hot(hot_rows))
     active = save_and_reload(spark, centres.groupBy("id").agg(F.min(F.struct("far", "to")).alias("best")).select(
         "id", F.col("best.to").alias("to")), f"{run}/active")
     sets = save_and_reload(spark, texts.join(active.select("id"), "id").mapInArrow(
         _full_sets, "id long, set array<long>").dropDuplicates(["id"]), f"{run}/sets")
     found = save_and_reload(spark, _similar(active.select(F.least("id", "to").alias("a"), F.greatest("id", "to").alias(
-        "b")).distinct(), sets), f"{run}/first-links")
+        "b")).where("a < b").distinct(), sets), f"{run}/first-links")
     joined = save_and_reload(spark, components(found), f"{run}/first-components")
 
     # Groups that share a key and are not joined yet, gathered so that each full set is sent to few tasks.
