@@ -33,13 +33,17 @@ from climgap.sources.readings import MALFORMED_KINDS, classify_reading_lines
 READING_LINE_SCHEMA = "line_id bigint, file_name string, line string, landed_at timestamp"
 
 
-def read_reading_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Reading lines landing as Parquet files under ``landing``, oldest files first."""
-    return (
-        spark.readStream.schema(READING_LINE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+def read_reading_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """Reading lines landing as Parquet files under ``landing``, oldest files first.
+
+    A micro-batch takes all files that have landed since the one before, or at most ``files_per_batch``
+    of them. Every batch saves the whole job's progress and state, so a low limit makes a landing of many
+    files slow.
+    """
+    stream = spark.readStream.schema(READING_LINE_SCHEMA)
+    if files_per_batch is not None:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    return stream.parquet(landing)
 
 
 def _batch_writer(path: str, transform=None):

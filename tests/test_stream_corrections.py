@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from test_audits import half_up
 
 from climgap.plans.common import readings_for, stations_for
-from climgap.session import new_run_dir
+from climgap.session import list_children, new_run_dir
 from climgap.streaming import corrections, jobs
 
 
@@ -51,3 +51,12 @@ def test_a_batch_run_again_adds_nothing(spark, sf001):
         corrections.start_corrected_means(stream, stations_for(spark, sf001), f"{root}/means", f"{root}/{checkpoint}").awaitTermination()
     got = corrections.corrected_means_result(spark, f"{root}/means").collect()
     assert {(r.state, r.year, r.month): (r.mean_temp, r.n_readings, r.n_replaced) for r in got} == latest_deliveries(spark, sf001)
+
+
+def test_files_that_landed_together_make_one_batch(spark, sf001):
+    root = new_run_dir(spark, "landed_together")
+    spark.read.parquet(f"{sf001}/reading_lines.parquet").repartition(6).write.parquet(f"{root}/landing")
+    for limit, n_batches in ((None, 1), (3, 2)):
+        stream = jobs.read_reading_stream(spark, f"{root}/landing", limit)
+        jobs.start_station_activity(stream, f"{root}/activity-{limit}", f"{root}/checkpoint-{limit}").awaitTermination()
+        assert len([n for n in list_children(spark, f"{root}/activity-{limit}") if n.startswith("batch_id=")]) == n_batches
