@@ -70,10 +70,26 @@ def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str]) -> DataF
     return log.groupBy(*keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in values])
 
 
-def start_batches(df: DataFrame, name: str, checkpoint: str, mode: str, writer, available_now: bool) -> StreamingQuery:
+def start_batches(df: DataFrame, name: str, checkpoint: str, mode: str, writer, available_now: bool,
+                  small_state: bool = False) -> StreamingQuery:
+    """Start a job that hands each batch's result to ``writer``.
+
+    Every batch saves each partition of the state in files of its own. With ``small_state``, for sums over
+    few keys, a new job has at most one partition per core, so that saving them takes less time than the
+    lines do. A job that goes on from its checkpoint keeps the number it began with.
+    """
     w = df.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(writer)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
+    if not small_state:
+        return w.start()
+    # A started job has its own copy of the settings, so the session's can go back at once.
+    conf, key = df.sparkSession.conf, "spark.sql.shuffle.partitions"
+    before = conf.get(key)
+    conf.set(key, min(int(before), df.sparkSession.sparkContext.defaultParallelism))
+    try:
+        return w.start()
+    finally:
+        conf.set(key, before)
 
 
 def quarantine_stream(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -116,7 +132,7 @@ def start_monthly_means(stream: DataFrame, stations: DataFrame, out: str, checkp
     per state, year and month, so it stays small however many lines arrive.
     """
     return start_batches(monthly_sums(stream, stations), "monthly_means", checkpoint, "complete",
-                  _batch_writer(out, _means_of), available_now)
+                  _batch_writer(out, _means_of), available_now, small_state=True)
 
 
 def _ranking_of(sums: DataFrame) -> DataFrame:
