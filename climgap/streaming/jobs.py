@@ -145,7 +145,7 @@ def start_state_gap_ranking(stream: DataFrame, stations: DataFrame, out: str, ch
                             available_now: bool = True) -> StreamingQuery:
     """Keep the state gap ranking current; each batch publishes the full ranking."""
     return start_batches(monthly_sums(stream, stations), "state_gap_ranking", checkpoint, "complete",
-                  _batch_writer(out, _ranking_of), available_now)
+                  _batch_writer(out, _ranking_of), available_now, small_state=True)
 
 
 def start_station_join(stream: DataFrame, stations: DataFrame, out: str, checkpoint: str,
