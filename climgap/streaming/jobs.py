@@ -197,7 +197,8 @@ def start_station_activity(stream: DataFrame, out: str, checkpoint: str, availab
         F.count(F.lit(1)).alias("n_lines"), F.max("obs_date").alias("last_obs_date"),
         F.max("landed_at").alias("last_landed_at"),
     )
-    return start_batches(activity, "station_activity", checkpoint, "update", _batch_writer(out), available_now)
+    return start_batches(activity, "station_activity", checkpoint, "update", _batch_writer(out), available_now,
+                         small_state=True)
 
 
 def station_activity_result(spark: SparkSession, out: str) -> DataFrame:
