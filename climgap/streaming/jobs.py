@@ -182,7 +182,8 @@ def start_malformed_counts(stream: DataFrame, out: str, checkpoint: str,
         F.sum((kind == "bad_number").cast("bigint")).alias("n_bad_number"),
     ).select("file_name", utc_date("day.start").alias("landed_date"), "n_lines", "n_short", "n_bad_date",
              "n_bad_number")
-    return start_batches(counts, "malformed_counts", checkpoint, "update", _batch_writer(out), available_now)
+    return start_batches(counts, "malformed_counts", checkpoint, "update", _batch_writer(out), available_now,
+                         small_state=True)
 
 
 def malformed_counts_result(spark: SparkSession, out: str) -> DataFrame:

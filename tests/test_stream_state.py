@@ -13,6 +13,7 @@ KEY = "spark.sql.shuffle.partitions"
     (jobs.start_monthly_means, True),
     (jobs.start_state_gap_ranking, True),
     (jobs.start_station_activity, False),
+    (jobs.start_malformed_counts, False),
 ])
 def test_small_state_has_at_most_a_partition_per_core(spark, sf001, start, joined):
     root, cores = new_run_dir(spark, "small_state"), spark.sparkContext.defaultParallelism
